@@ -5,7 +5,7 @@ Each entry takes a session and a tables folder and returns a DataFrame.
 
 from __future__ import annotations
 
-from hirescope.plans import demand, postings
+from hirescope.plans import demand, postings, quality
 
 QUERIES = {
     "skill_mentions": demand.skill_mentions,
@@ -29,4 +29,14 @@ QUERIES = {
     "skill_share": postings.skill_share,
     "skill_demand_by_country": postings.skill_demand_by_country,
     "distinct_postings_approx": postings.distinct_postings_approx,
+    "postings_by_country": quality.postings_by_country,
+    "salary_coverage": quality.salary_coverage,
+    "salary_coverage_by_company": quality.salary_coverage_by_company,
+    "field_fill_rates": quality.field_fill_rates,
+    "top_companies": quality.top_companies,
+    "posting_salaries": quality.posting_salaries,
+    "salary_summary": quality.salary_summary,
+    "salary_histogram": quality.salary_histogram,
+    "salary_skewness": quality.salary_skewness,
+    "salary_quantiles_approx": quality.salary_quantiles_approx,
 }

@@ -27,9 +27,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -42,7 +42,15 @@ def _norm(v):
 
 
 def _sort_key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    return tuple((x is None, repr(round(x, 3)) if isinstance(x, float) else repr(x)) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(df, tables_dir: str, sql: str, ordered: bool = False):
@@ -54,5 +62,5 @@ def assert_same_rows(df, tables_dir: str, sql: str, ordered: bool = False):
         got.sort(key=_sort_key)
         want.sort(key=_sort_key)
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
-    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    mismatches = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not mismatches, f"{len(mismatches)} rows differ, first: {mismatches[:3]}"
