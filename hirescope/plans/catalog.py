@@ -5,7 +5,7 @@ Each entry takes a session and a tables folder and returns a DataFrame.
 
 from __future__ import annotations
 
-from hirescope.plans import demand, postings, quality
+from hirescope.plans import demand, drift, features, postings, quality, runs
 
 QUERIES = {
     "skill_mentions": demand.skill_mentions,
@@ -39,4 +39,19 @@ QUERIES = {
     "salary_histogram": quality.salary_histogram,
     "salary_skewness": quality.salary_skewness,
     "salary_quantiles_approx": quality.salary_quantiles_approx,
+    "feature_vocabulary": features.feature_vocabulary,
+    "training_matrix": features.training_matrix,
+    "recent_postings": features.recent_postings,
+    "drift_current_features": features.drift_current_features,
+    "encode_requests": features.encode_requests,
+    "split_train_test": features.split_train_test,
+    "assign_folds": features.assign_folds,
+    "drift_js": drift.drift_js,
+    "drift_ks": drift.drift_ks,
+    "drift_verdicts": drift.drift_verdicts,
+    "drift_summary": drift.drift_summary,
+    "run_history": runs.run_history,
+    "best_run": runs.best_run,
+    "run_parameters": runs.run_parameters,
+    "retrain_due": runs.retrain_due,
 }
