@@ -5,7 +5,7 @@ Each entry takes a session and a tables folder and returns a DataFrame.
 
 from __future__ import annotations
 
-from hirescope.plans import demand, drift, features, postings, quality, runs
+from hirescope.plans import demand, drift, features, ingest, jobs, model, postings, quality, runs
 
 QUERIES = {
     "skill_mentions": demand.skill_mentions,
@@ -54,4 +54,20 @@ QUERIES = {
     "best_run": runs.best_run,
     "run_parameters": runs.run_parameters,
     "retrain_due": runs.retrain_due,
+    "regression_metrics": model.regression_metrics,
+    "baseline_model": model.baseline_model,
+    "cross_validate": model.cross_validate,
+    "tune_model": model.tune_model,
+    "feature_importance": model.feature_importance,
+    "deduplicate_postings": jobs.deduplicate_postings,
+    "upsert_skill_names": jobs.upsert_skill_names,
+    "tag_and_link_skills": jobs.tag_and_link_skills,
+    "export_training_set": jobs.export_training_set,
+    "train_salary_model": jobs.train_salary_model,
+    "predict_salaries": jobs.predict_salaries,
+    "drift_check": jobs.drift_check,
+    "retrain_if_drifted": jobs.retrain_if_drifted,
+    "flatten_result_pages": ingest.flatten_result_pages,
+    "rejected_result_pages": ingest.rejected_result_pages,
+    "ingest_result_pages": ingest.ingest_result_pages,
 }
