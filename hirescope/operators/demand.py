@@ -144,3 +144,76 @@ def popular_skills(mentions: DataFrame, min_postings: int = 10) -> DataFrame:
     """Skills mentioned by at least ``min_postings`` postings."""
     return (mentions.groupBy("skill").agg(F.count(F.lit(1)).alias("job_count"))
             .filter(F.col("job_count") >= min_postings))
+
+
+def skill_correlation(mentions: DataFrame, min_postings: int = 10,
+                      max_skills: int = MAX_SKILL_NAMES) -> DataFrame:
+    """Pearson correlation of the 0/1 flags of every pair of popular skills.
+
+    The population is every posting with at least one mention. Only counts
+    are needed: corr = (N n_ab - n_a n_b) / sqrt(n_a (N - n_a) n_b (N - n_b)).
+    Postings are first reduced to their set of popular skills and identical
+    sets are counted together (a hash aggregate with map-side combine); the
+    co-occurrence counts n_ab then come from one distributed vector sum of
+    each distinct set's outer product, so no per-posting pairs are emitted
+    and no pair grid is joined against the data.
+    """
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    names = [r["skill"] for r in popular_skills(mentions, min_postings)
+             .select("skill").orderBy("skill").limit(max_skills + 1).collect()]
+    if len(names) > max_skills:
+        raise ValueError(f"more than {max_skills} popular skills")
+    schema = "skill_a string, skill_b string, corr double"
+    spark = mentions.sparkSession
+    if len(names) < 2:
+        return spark.createDataFrame([], schema)
+    p = len(names)
+    name_arr = F.array(*[F.lit(n) for n in names])
+    bit = F.array_position(name_arr, F.col("skill")).cast("int") - 1
+    per_posting = mentions.groupBy("job_id").agg(
+        F.array_sort(F.filter(F.collect_set(bit), lambda b: b >= 0)).alias("bits"))
+    sets = per_posting.groupBy("bits").agg(F.count(F.lit(1)).alias("w"))
+    outer = F.transform(
+        F.sequence(F.lit(0), F.lit(p * p - 1)),
+        lambda k: F.when(F.array_contains("bits", (k / p).cast("int"))
+                         & F.array_contains("bits", k % p), F.col("w").cast("double"))
+        .otherwise(F.lit(0.0)))
+    gram = sets.select(array_to_vector(outer).alias("v"), F.col("w")).agg(
+        Summarizer.sum(F.col("v")).alias("g"), F.sum("w").alias("n_total"))
+    cells = gram.select(vector_to_array("g").alias("g"), F.col("n_total").cast("double").alias("N"))
+    pairs = cells.select("g", "N", F.posexplode("g").alias("k", "n_ab"))
+    a = (F.col("k") / p).cast("int")
+    b = (F.col("k") % p).cast("int")
+    n_a = F.element_at("g", a * (p + 1) + 1)
+    n_b = F.element_at("g", b * (p + 1) + 1)
+    N = F.col("N")
+    num = N * F.col("n_ab") - n_a * n_b
+    den = F.sqrt(n_a * (N - n_a) * n_b * (N - n_b))
+    return (pairs.filter(a < b)
+            .select(F.element_at(name_arr, a + 1).alias("skill_a"),
+                    F.element_at(name_arr, b + 1).alias("skill_b"),
+                    F.when(den > 0, num / den).alias("corr")))
+
+
+def high_value_skills(job_skills: DataFrame, skills: DataFrame, postings: DataFrame,
+                      markets=("gb", "us"), min_postings: int = 10, k: int = 15) -> DataFrame:
+    """Skills with the highest mean USD salary over salaried gb/us postings.
+
+    Postings count when their stored country is exactly one of ``markets`` and
+    both bounds are present; values stay exact decimals until the rounded mean.
+    """
+    links = job_skills.select("job_id", "skill_id").distinct()
+    names = skills.select(F.col("id").alias("skill_id"), F.col("name").alias("skill"))
+    mid = ((F.col("salary_min") + F.col("salary_max")) / F.lit(2)).cast("decimal(13,3)")
+    value = F.when(F.col("country") == F.lit("gb"), mid * F.lit(1.27).cast("decimal(3,2)")).otherwise(mid)
+    salaried = (postings.filter(F.col("country").isin(*markets)
+                                & F.col("salary_min").isNotNull() & F.col("salary_max").isNotNull())
+                .select(F.col("id").alias("job_id"), value.alias("value")))
+    per_skill = (links.join(names, "skill_id").join(salaried, "job_id")
+                 .groupBy("skill").agg(F.round(F.avg("value"), 2).cast("decimal(20,2)").alias("avg_salary_usd"),
+                                       F.count(F.lit(1)).alias("sample_size")))
+    return (per_skill.filter(F.col("sample_size") >= min_postings)
+            .orderBy(F.col("avg_salary_usd").desc(), F.col("skill").asc())
+            .limit(k))

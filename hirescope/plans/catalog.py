@@ -21,6 +21,8 @@ QUERIES = {
     "skill_matrix": demand.skill_matrix,
     "popular_skills": demand.popular_skills,
     "overview_counts": demand.overview_counts,
+    "skill_correlation": demand.skill_correlation,
+    "high_value_skills": demand.high_value_skills,
     "clean_posting_text": postings.clean_posting_text,
     "posting_fingerprints": postings.posting_fingerprints,
     "posting_skill_tags": postings.posting_skill_tags,

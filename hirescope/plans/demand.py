@@ -105,3 +105,14 @@ def overview_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
             for other in counted])
         stacked = row if stacked is None else stacked.unionByName(row)
     return stacked.agg(*[F.max(name).alias(name) for name in counted])
+
+
+def skill_correlation(spark: SparkSession, tables_dir: str, min_postings: int = 10) -> DataFrame:
+    """Pearson correlation between the flags of every pair of popular skills."""
+    return demand.skill_correlation(mentions_of(spark, tables_dir), min_postings)
+
+
+def high_value_skills(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
+    """The skills with the highest mean USD salary among salaried gb and us postings."""
+    t = Tables(spark, tables_dir)
+    return demand.high_value_skills(t.job_skills, t.skills, t.job_postings, k=k)
