@@ -56,8 +56,9 @@ def unique_postings(postings: DataFrame) -> DataFrame:
 
 def tag_postings(cleaned: DataFrame, dictionary: list[SkillEntry]) -> DataFrame:
     """Add ``matched_skills`` (sorted names) and ``skills_count``."""
-    text = tag_text(F.col("title_clean"), F.col("description_clean"))
-    return (cleaned.withColumn("matched_skills", tag_skills(text, dictionary))
+    with_text = cleaned.withColumn("_tag_text", tag_text(F.col("title_clean"), F.col("description_clean")))
+    return (with_text.withColumn("matched_skills", tag_skills(F.col("_tag_text"), dictionary))
+            .drop("_tag_text")
             .withColumn("skills_count", F.size("matched_skills")))
 
 
@@ -68,5 +69,11 @@ def tagged_unique_postings(postings: DataFrame, dictionary: list[SkillEntry]) ->
 
 
 def posting_tags(tagged: DataFrame) -> DataFrame:
-    """Exploded tags: one (id, country, skill) row per tag of a posting."""
-    return tagged.select("id", "country", F.explode("matched_skills").alias("skill"))
+    """Exploded tags: one (id, country, skill) row per tag of a posting.
+
+    ``explode_outer`` plus a filter on the produced column keeps Catalyst from
+    inferring a ``size(tags) > 0`` predicate and pushing it below the tagging
+    projection, which would evaluate every pattern twice.
+    """
+    return (tagged.select("id", "country", F.explode_outer("matched_skills").alias("skill"))
+            .filter(F.col("skill").isNotNull()))

@@ -11,25 +11,32 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.skills import load_dictionary
 from hirescope.operators import demand, postings
+from hirescope.operators.parallelism import spread_rows
 from hirescope.sources.tables import Tables
 
+TEXT_COLUMNS = ["id", "country", "title", "company", "description"]
+
+
+def _raw(spark: SparkSession, tables_dir: str, columns=TEXT_COLUMNS) -> DataFrame:
+    """Raw postings projected to the text columns, spread for CPU-heavy cleaning."""
+    return spread_rows(Tables(spark, tables_dir).job_postings.select(*columns))
+
 
 def _tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return postings.tagged_unique_postings(t.job_postings, load_dictionary(t.skill_patterns))
+    return postings.tagged_unique_postings(_raw(spark, tables_dir), load_dictionary(t.skill_patterns))
 
 
 def clean_posting_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned title, company and description of every raw posting."""
-    raw = Tables(spark, tables_dir).job_postings
+    raw = _raw(spark, tables_dir, ["id", "title", "company", "description"])
     return (postings.clean_postings(raw)
             .select("id", "title_clean", "company_clean", "description_clean"))
 
 
 def posting_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The duplicate fingerprint of every raw posting."""
-    raw = Tables(spark, tables_dir).job_postings
-    return postings.fingerprint_postings(raw).select("id", "dedup_hash")
+    return postings.fingerprint_postings(_raw(spark, tables_dir)).select("id", "dedup_hash")
 
 
 def posting_skill_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,8 +93,7 @@ def skill_demand_by_country(spark: SparkSession, tables_dir: str, k: int = 12) -
 def distinct_postings_approx(spark: SparkSession, tables_dir: str,
                              relative_sd: float = 0.01) -> DataFrame:
     """Per market: exact rows and a HyperLogLog++ estimate of distinct fingerprints."""
-    fp = postings.fingerprint_postings(
-        Tables(spark, tables_dir).job_postings.select("id", "country", "title", "company", "description"))
+    fp = postings.fingerprint_postings(_raw(spark, tables_dir))
     return (fp.groupBy(F.lower(F.trim("country")).alias("country"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.approx_count_distinct("dedup_hash", relative_sd).alias("approx_unique")))
