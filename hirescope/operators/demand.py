@@ -137,7 +137,7 @@ def skill_sets(mentions: DataFrame) -> DataFrame:
     links, so each collected set is bounded by the dictionary size.
     """
     return (mentions.groupBy("job_id")
-            .agg(F.array_sort(F.collect_set("skill")).alias("skills")))
+            .agg(F.sort_array(F.collect_set("skill")).alias("skills")))
 
 
 def popular_skills(mentions: DataFrame, min_postings: int = 10) -> DataFrame:
@@ -173,7 +173,7 @@ def skill_correlation(mentions: DataFrame, min_postings: int = 10,
     name_arr = F.array(*[F.lit(n) for n in names])
     bit = F.array_position(name_arr, F.col("skill")).cast("int") - 1
     per_posting = mentions.groupBy("job_id").agg(
-        F.array_sort(F.filter(F.collect_set(bit), lambda b: b >= 0)).alias("bits"))
+        F.sort_array(F.array_except(F.collect_set(bit), F.array(F.lit(-1)))).alias("bits"))
     sets = per_posting.groupBy("bits").agg(F.count(F.lit(1)).alias("w"))
     outer = F.transform(
         F.sequence(F.lit(0), F.lit(p * p - 1)),

@@ -25,13 +25,18 @@ MAX_VOCABULARY = 2000
 
 
 def feature_vocabulary(mentions: DataFrame) -> DataFrame:
-    """(position, name): mentioned skills in binary order, then the country flags."""
+    """(position, name): mentioned skills in binary order, then the country flags.
+
+    The names are bounded by the skills dictionary, so numbering them in one
+    ordered window is cheap; the two flag rows hang off the same aggregate.
+    """
     names = mentions.select(F.col("skill").alias("name")).distinct()
     ranked = names.select(F.row_number().over(Window.orderBy("name")).cast("int").alias("position"), "name")
-    n = names.agg(F.count(F.lit(1)).cast("int")).scalar()
-    flags = [F.struct((n + F.lit(i + 1)).alias("position"), F.lit(flag).alias("name"))
+    n = F.col("n")
+    flags = [F.struct((n + F.lit(i + 1)).cast("int").alias("position"), F.lit(flag).alias("name"))
              for i, flag in enumerate(COUNTRY_FLAGS)]
-    tail = names.sparkSession.range(1).select(F.explode(F.array(*flags)).alias("f")).select("f.*")
+    tail = (names.agg(F.count(F.lit(1)).alias("n"))
+            .select(F.explode(F.array(*flags)).alias("f")).select("f.*"))
     return ranked.unionByName(tail)
 
 
@@ -65,15 +70,17 @@ def model_rows(postings: DataFrame) -> DataFrame:
 def attach_skills(rows: DataFrame, mentions: DataFrame, vocabulary: list[str] | None = None) -> DataFrame:
     """Add the sorted mentioned skill names of each row's posting ([] when none).
 
-    With a ``vocabulary``, skills outside it are ignored.
+    Mentions are first semi-joined to the rows' ids, so a small sample (the
+    drift sample) only aggregates its own postings' mentions. With a
+    ``vocabulary``, skills outside it are ignored.
     """
-    sets = skill_sets(mentions).withColumnRenamed("job_id", "id")
+    wanted = mentions.join(rows.select(F.col("id").alias("job_id")), "job_id", "left_semi")
+    sets = skill_sets(wanted).withColumnRenamed("job_id", "id")
     joined = rows.join(sets, "id", "left")
     skills = F.coalesce(F.col("skills"), F.array().cast("array<string>"))
     if vocabulary is not None:
         allowed = F.array(*[F.lit(v) for v in skill_names_of(vocabulary)]).cast("array<string>")
-        skills = F.array_intersect(skills, allowed)
-        skills = F.array_sort(skills)
+        skills = F.sort_array(F.array_intersect(skills, allowed))
     return joined.withColumn("skills", skills)
 
 

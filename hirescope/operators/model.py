@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.money import CURRENCIES, USD_RATES
 from hirescope.operators.features import feature_vector
+from hirescope.session import checkpoint_dir
 
 LABEL = "log_salary_usd"
 FEATURES = "features"
@@ -88,7 +89,12 @@ def with_features(matrix: DataFrame, vocabulary: list[str]) -> DataFrame:
 
 
 def fit(train: DataFrame, params: dict | None = None, seed: int = SEED) -> GBTRegressionModel:
-    """Fit on the given rows only (the caller passes the training part)."""
+    """Fit on the given rows only (the caller passes the training part).
+
+    The session's shared checkpoint folder is registered first, so long
+    boosting runs cut their lineage every ``checkpointInterval`` trees.
+    """
+    checkpoint_dir(train.sparkSession)
     return gbt_from_params(params, seed).fit(train)
 
 
@@ -137,6 +143,22 @@ def cross_validate(train: DataFrame, params: dict | None, folds: int = 5,
     return sorted(results)
 
 
+def search(train: DataFrame, candidates: list[dict], folds: int = 5,
+           parallelism: int = 2 * MAX_PARALLEL_FITS) -> list[float]:
+    """Mean fold RMSE of each candidate; all candidate x fold fits run concurrently."""
+    data = train.persist()
+    jobs = [(c, k) for c in range(len(candidates)) for k in range(folds)]
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            results = list(pool.map(lambda job: _fold_rmse(data, candidates[job[0]], job[1]), jobs))
+    finally:
+        data.unpersist()
+    per_candidate = [[] for _ in candidates]
+    for (c, _), (_, _, rmse) in zip(jobs, results):
+        per_candidate[c].append(rmse)
+    return [sum(v) / len(v) for v in per_candidate]
+
+
 def sample_params(trials: int, seed: int = SEED, space: dict = SEARCH_SPACE) -> list[dict]:
     """Seeded random search: ``trials`` parameter sets drawn from ``space``."""
     rng = random.Random(seed)

@@ -83,15 +83,18 @@ def cross_validate(spark: SparkSession, tables_dir: str, params: dict | None = N
 
 
 def tune_model(spark: SparkSession, tables_dir: str, trials: int = 30, folds: int = 5,
-               seed: int = model.SEED) -> DataFrame:
-    """Seeded random search: every trial's parameters and CV RMSE; the lowest is marked best."""
+               seed: int = model.SEED, parallelism: int = 16) -> DataFrame:
+    """Seeded random search: every trial's parameters and CV RMSE; the lowest is marked best.
+
+    All trial x fold fits are independent and go through one thread pool, so
+    Spark interleaves their small boosting jobs on every core.
+    """
     rows, _ = training_rows(spark, tables_dir)
     train = features.assign_folds(rows.filter(~F.col("is_test"))).persist()
-    out = []
-    for i, params in enumerate(model.sample_params(trials, seed)):
-        scores = model.cross_validate(train, params, folds)
-        out.append((i + 1, model.params_json(params), sum(r for _, _, r in scores) / len(scores)))
+    candidates = model.sample_params(trials, seed)
+    scores = model.search(train, candidates, folds, parallelism)
     train.unpersist()
+    out = [(i + 1, model.params_json(p), cv) for i, (p, cv) in enumerate(zip(candidates, scores))]
     best = min(out, key=lambda t: (t[2], t[0]))[0] if out else None
     schema = "trial int, params string, cv_rmse double"
     return (spark.createDataFrame(out, schema)
