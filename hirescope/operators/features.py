@@ -99,10 +99,19 @@ def recent_postings(postings: DataFrame, n: int = 500) -> DataFrame:
             .orderBy(F.col("id").desc()).limit(n))
 
 
-def current_features(recent: DataFrame, mentions: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Encode sampled postings against a frozen vocabulary; flags from each posting's market."""
-    return (attach_skills(recent, mentions, vocabulary)
-            .select("id", "skills", *country_flag_columns(F.col("country"))))
+def current_features(recent: DataFrame, mentions: DataFrame, vocabulary: list[str],
+                     country_from_tags: bool = False) -> DataFrame:
+    """Encode sampled postings against a frozen vocabulary; flags from each posting's market.
+
+    ``country_from_tags=True`` instead sets the country flags only for postings
+    that have a mention, as a monitor that derives the market from the skill
+    join does; untagged postings then get 0 for both flags.
+    """
+    encoded = attach_skills(recent, mentions, vocabulary)
+    code = F.col("country")
+    if country_from_tags:
+        code = F.when(F.size("skills") > 0, code)
+    return encoded.select("id", "skills", *country_flag_columns(code))
 
 
 def encode_requests(requests: DataFrame, vocabulary: list[str]) -> DataFrame:
