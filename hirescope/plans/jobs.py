@@ -150,8 +150,7 @@ def drift_report(spark: SparkSession, tables_dir: str, n: int = 500) -> DataFram
     current = features.current_features(features.recent_postings(t.job_postings, n),
                                         mentions_of(spark, tables_dir), vocabulary)
     verdicts = drift.drift_verdicts(drift.drift_js(baseline, current, vocabulary))
-    summary = drift.drift_summary(verdicts, baseline.agg(F.count(F.lit(1))).scalar(),
-                                  current.agg(F.count(F.lit(1))).scalar())
+    summary = drift.drift_summary(verdicts)
     return summary.filter(F.col("current_samples") > 0).select(*DRIFT_COLUMNS)
 
 

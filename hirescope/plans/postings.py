@@ -6,7 +6,7 @@ postings use the lowest id per fingerprint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.skills import load_dictionary
@@ -71,14 +71,25 @@ def tag_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def skill_share(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
-    """The ``k`` skills tagged on the most unique postings, with their share of all."""
+    """The ``k`` skills tagged on the most unique postings, with their share of all.
+
+    Each posting contributes its tags plus one NULL marker, so a single
+    aggregation yields every skill's count and, in the NULL group, the number
+    of unique postings; the total is then spread over the small result.
+    """
     tagged = _tagged(spark, tables_dir)
-    total = tagged.agg(F.count(F.lit(1))).scalar()
-    counts = (postings.posting_tags(tagged).groupBy("skill")
-              .agg(F.count(F.lit(1)).alias("job_count")))
-    top = counts.orderBy(F.col("job_count").desc(), F.col("skill").asc()).limit(k)
-    return top.select("skill", "job_count",
-                      F.round(F.col("job_count") * F.lit(100.0) / total, 2).alias("pct"))
+    marked = tagged.select(F.explode(F.concat(
+        "matched_skills", F.array(F.lit(None).cast("string")))).alias("skill"))
+    counts = marked.groupBy("skill").agg(F.count(F.lit(1)).alias("job_count"))
+    # ``counts`` has one row per dictionary skill plus the marker, so one
+    # window over all of it is bounded.
+    total = F.max(F.when(F.col("skill").isNull(), F.col("job_count"))).over(Window.partitionBy())
+    return (counts.withColumn("_total", total)
+            .filter(F.col("skill").isNotNull())
+            .orderBy(F.col("job_count").desc(), F.col("skill").asc())
+            .limit(k)
+            .select("skill", "job_count",
+                    F.round(F.col("job_count") * F.lit(100.0) / F.col("_total"), 2).alias("pct")))
 
 
 def skill_demand_by_country(spark: SparkSession, tables_dir: str, k: int = 12) -> DataFrame:
