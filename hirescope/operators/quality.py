@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.text import market
+from hirescope.operators.joins import join_null_safe
+from hirescope.operators.ranking import exact_quantiles
 
 # Display names of the supported market codes.
 COUNTRY_NAMES = {"in": "India", "gb": "United Kingdom", "us": "United States"}
@@ -87,3 +89,28 @@ def top_companies(postings: DataFrame, k: int = 10) -> DataFrame:
     return (grouped.select("company", "open_postings")
             .orderBy(F.col("open_postings").desc(), F.col("company").asc())
             .limit(k))
+
+
+LATE_AFTER_DAYS = 30
+
+
+def posting_age_profile(postings: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per market: how old postings are when scraped, to spot late re-advertised ads.
+
+    age_days = scrape date (UTC) minus posted_date. Rows without a posted
+    date are counted apart. The median is exact (bucketed ranks), and
+    late_share is the share of dated rows older than ``late_after_days``.
+    """
+    rows = postings.select(market(F.col("country")).alias("country"),
+                           F.datediff(F.to_date("scraped_at"), F.col("posted_date")).alias("age_days"))
+    counts = rows.groupBy("country").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.count_if(F.col("age_days").isNull()).alias("undated"),
+        F.max("age_days").alias("max_age_days"),
+        F.round(F.try_divide(F.count_if(F.col("age_days") > late_after_days).cast("double"),
+                             F.count("age_days")), 4).alias("late_share"))
+    median = exact_quantiles(rows.filter(F.col("age_days").isNotNull()), ["country"], "age_days",
+                             {"median_age_days": 0.5})
+    joined = join_null_safe(counts, median, ["country"], "left")
+    return joined.select("country", "postings", "undated",
+                         F.col("median_age_days").cast("double"), "max_age_days", "late_share")

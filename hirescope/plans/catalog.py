@@ -41,6 +41,7 @@ QUERIES = {
     "salary_histogram": quality.salary_histogram,
     "salary_skewness": quality.salary_skewness,
     "salary_quantiles_approx": quality.salary_quantiles_approx,
+    "posting_age_profile": quality.posting_age_profile,
     "feature_vocabulary": features.feature_vocabulary,
     "training_matrix": features.training_matrix,
     "recent_postings": features.recent_postings,

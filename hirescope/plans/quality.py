@@ -73,3 +73,8 @@ def salary_skewness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def salary_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate USD salary quartiles per market for very large inputs."""
     return salary.salary_quantiles_approx(_salaried(spark, tables_dir))
+
+
+def posting_age_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per market: posting age at scrape time (median, maximum, share older than 30 days)."""
+    return quality.posting_age_profile(_postings(spark, tables_dir))
