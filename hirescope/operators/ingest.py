@@ -29,13 +29,13 @@ def number_rows(rows: DataFrame, id_base: Column) -> DataFrame:
             .drop("_before"))
 
 
-def postings_from_pages(pages: DataFrame, id_base: Column, loaded_at: Column | None = None) -> DataFrame:
-    """Flatten readable pages with a market, number the records, and shape them as postings.
+def page_records(pages: DataFrame) -> DataFrame:
+    """Records of readable pages that have a market; repeated pages and ads are all kept."""
+    return flatten_pages(pages).filter(F.col("country").isNotNull())
 
-    Pages without a country are dropped before numbering; repeated pages and
-    repeated ads are all kept (deduplication happens downstream).
-    """
-    records = flatten_pages(pages).filter(F.col("country").isNotNull())
+
+def postings_from_records(records: DataFrame, id_base: Column, loaded_at: Column | None = None) -> DataFrame:
+    """Number flattened page records and shape them as job_postings rows."""
     numbered = number_rows(records, id_base)
     return numbered.select(
         "page_id", "pos", "id", F.lit(INGEST_SOURCE).alias("source"), "country", "title", "company",
@@ -44,6 +44,15 @@ def postings_from_pages(pages: DataFrame, id_base: Column, loaded_at: Column | N
         "raw_json")
 
 
+def postings_from_pages(pages: DataFrame, id_base: Column, loaded_at: Column | None = None) -> DataFrame:
+    """Flatten readable pages with a market, number the records, and shape them as postings.
+
+    Pages without a country are dropped before numbering; repeated pages and
+    repeated ads are all kept (deduplication happens downstream).
+    """
+    return postings_from_records(page_records(pages), id_base, loaded_at)
+
+
 def stored_max_id(postings: DataFrame) -> Column:
     """Scalar: the highest stored posting id, 0 for an empty table."""
     return postings.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()

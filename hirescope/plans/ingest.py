@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.operators.ingest import POSTING_COLUMNS, postings_from_pages
+
+from hirescope.operators.ingest import POSTING_COLUMNS, page_records, postings_from_records
 from hirescope.session import output_path
 from hirescope.sources.pages import flatten_pages, rejected_pages
 from hirescope.sources.tables import Tables
@@ -34,8 +36,14 @@ def load_pages(spark: SparkSession, pages: DataFrame, stored_postings: DataFrame
     """
     base = stored_postings.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     folder = f"base_id={int(base)}"
-    rows = postings_from_pages(pages, F.lit(int(base)).cast("bigint")).select(*POSTING_COLUMNS)
-    rows.write.mode("overwrite").parquet(f"{postings_root}/{folder}")
+    # Numbering reads the records twice (page counts, then rows); keeping the
+    # parsed records avoids parsing every page body twice.
+    records = page_records(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = postings_from_records(records, F.lit(int(base)).cast("bigint")).select(*POSTING_COLUMNS)
+        rows.write.mode("overwrite").parquet(f"{postings_root}/{folder}")
+    finally:
+        records.unpersist()
     rejected_pages(pages).write.mode("overwrite").parquet(f"{rejects_root}/{folder}")
     return spark.read.parquet(f"{postings_root}/{folder}")
 

@@ -11,11 +11,12 @@ the rows of earlier batches, read from a small per-batch ledger.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hirescope.operators.ingest import POSTING_COLUMNS, postings_from_pages
+from hirescope.operators.ingest import POSTING_COLUMNS, page_records, postings_from_records
 from hirescope.sources.pages import rejected_pages
 from hirescope.sources.sinks import path_exists
 from hirescope.sources.tables import RESULT_PAGES
@@ -49,9 +50,13 @@ def ingest_pages_stream(spark: SparkSession, landing_dir: str, stored_postings:
             earlier = (spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
                        .filter(F.col("batch") < batch_id)
                        .agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])
-        rows = postings_from_pages(pages, F.lit(base + int(earlier)).cast("bigint")).select(*POSTING_COLUMNS)
-        out = f"{postings_root}/batch={batch_id}"
-        rows.write.mode("overwrite").parquet(out)
+        records = page_records(pages).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rows = postings_from_records(records, F.lit(base + int(earlier)).cast("bigint"))
+            out = f"{postings_root}/batch={batch_id}"
+            rows.select(*POSTING_COLUMNS).write.mode("overwrite").parquet(out)
+        finally:
+            records.unpersist()
         rejected_pages(pages).write.mode("overwrite").parquet(f"{rejects_root}/batch={batch_id}")
         written = spark.read.parquet(out).count()
         (spark.createDataFrame([(int(batch_id), int(written))], LEDGER_SCHEMA)
