@@ -31,6 +31,7 @@ QUERIES = {
     "skill_share": postings.skill_share,
     "skill_demand_by_country": postings.skill_demand_by_country,
     "distinct_postings_approx": postings.distinct_postings_approx,
+    "company_skill_demand": postings.company_skill_demand,
     "postings_by_country": quality.postings_by_country,
     "salary_coverage": quality.salary_coverage,
     "salary_coverage_by_company": quality.salary_coverage_by_company,

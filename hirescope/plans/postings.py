@@ -108,3 +108,13 @@ def distinct_postings_approx(spark: SparkSession, tables_dir: str,
     return (fp.groupBy(F.lower(F.trim("country")).alias("country"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.approx_count_distinct("dedup_hash", relative_sd).alias("approx_unique")))
+
+
+def company_skill_demand(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` most demanded skills of every hiring company, over unique postings.
+
+    Company spellings that differ only in case or accents are one company,
+    reported under its binary-smallest spelling, as in ``top_companies``.
+    """
+    tagged = _tagged(spark, tables_dir)
+    return demand.company_skill_demand(tagged, k)
