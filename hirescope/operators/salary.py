@@ -94,3 +94,29 @@ def salary_quantiles_approx(salaried: DataFrame, accuracy: int = 10000) -> DataF
             .groupBy(F.col("market").alias("country"))
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("country", "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(QUARTILES)]))
+
+
+# A USD midpoint below this is an hourly or daily figure, not an annual salary.
+HOURLY_SCALE_USD = 1000.0
+# A midpoint this many times above (or below) its market's median is an outlier.
+OUTLIER_FACTOR = 10.0
+
+
+def salary_anomalies(salaried: DataFrame) -> DataFrame:
+    """Per market: salaried rows and how many have inverted, equal, hourly-scale or outlying pay.
+
+    The market median is exact (bucketed ranks); it is attached to rows by a
+    join with the per-market summary, a few rows per market.
+    """
+    rows = salaried.select(F.col("market").alias("country"), "salary_min", "salary_max", "salary_usd")
+    medians = exact_quantiles(rows, ["country"], "salary_usd", {"median_usd": 0.5})
+    with_median = join_null_safe(rows, medians, ["country"], "left")
+    ratio = F.try_divide(F.col("salary_usd"), F.col("median_usd"))
+    outlier = (ratio > OUTLIER_FACTOR) | (ratio < 1 / OUTLIER_FACTOR)
+    return with_median.groupBy("country").agg(
+        F.count(F.lit(1)).alias("salaried"),
+        F.round(F.first("median_usd"), 2).alias("median_usd"),
+        F.count_if(F.col("salary_min") > F.col("salary_max")).alias("inverted_bounds"),
+        F.count_if(F.col("salary_min") == F.col("salary_max")).alias("equal_bounds"),
+        F.count_if(F.col("salary_usd") < HOURLY_SCALE_USD).alias("hourly_scale"),
+        F.count_if(F.coalesce(outlier, F.lit(False))).alias("outliers"))

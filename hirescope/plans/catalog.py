@@ -43,6 +43,7 @@ QUERIES = {
     "salary_skewness": quality.salary_skewness,
     "salary_quantiles_approx": quality.salary_quantiles_approx,
     "posting_age_profile": quality.posting_age_profile,
+    "salary_anomalies": quality.salary_anomalies,
     "feature_vocabulary": features.feature_vocabulary,
     "training_matrix": features.training_matrix,
     "recent_postings": features.recent_postings,

@@ -78,3 +78,8 @@ def salary_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def posting_age_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per market: posting age at scrape time (median, maximum, share older than 30 days)."""
     return quality.posting_age_profile(_postings(spark, tables_dir))
+
+
+def salary_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per market: salaried postings with inverted, equal, hourly-scale or outlying pay."""
+    return salary.salary_anomalies(_salaried(spark, tables_dir))
