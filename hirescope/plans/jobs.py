@@ -20,7 +20,7 @@ from hirescope.plans.model import (MODEL_TYPE, RETRAIN_MODEL_TYPE, export_matrix
                                    model_dir)
 from hirescope.session import output_path
 from hirescope.sources import sinks
-from hirescope.sources.tables import DRIFT_REPORTS, SKILLS, Tables
+from hirescope.sources.tables import DRIFT_REPORTS, Tables
 
 UNIQUE_POSTING_COLUMNS = ["id", "country", "title_clean", "company_clean", "location", "salary_min",
                           "salary_max", "description_clean", "posted_date", "dedup_hash"]
@@ -192,11 +192,3 @@ def retrain_if_drifted(spark: SparkSession, tables_dir: str, force: bool = False
     result = _train_and_publish(spark, tables_dir, RETRAIN_MODEL_TYPE, trigger).metrics
     return result.select(F.lit(True).alias("retrained"), F.lit(trigger).alias("trigger"),
                          "train_rows", "test_rows", "mae", "rmse", "r2", "raw_mae_usd")
-
-
-def skills_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The written skills table when one exists, otherwise the stored one."""
-    path = output_path(spark, tables_dir, "skills")
-    if sinks.path_exists(spark, path):
-        return spark.read.schema(SKILLS).parquet(path)
-    return Tables(spark, tables_dir).skills

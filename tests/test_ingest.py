@@ -1,9 +1,7 @@
 """Batch page ingestion against an independent SQL formulation, and its rerun safety."""
 
-import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from hirescope.plans import ingest
 from hirescope.plans.sql import reference_sql

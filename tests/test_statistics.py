@@ -1,7 +1,6 @@
 """Approximate statistics stay within their stated error; run notes unpack like a JSON parser."""
 
 import json
-import os
 
 import duckdb
 import pytest
