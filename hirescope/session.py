@@ -39,6 +39,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(SESSION_DEFAULTS)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        # Shuffle partitions already match the cores here; merging them would
+        # leave cores idle during the CPU-heavy stages after a shuffle
+        # (tagging runs 47 regular expressions per unique posting).
+        conf["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
