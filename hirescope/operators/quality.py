@@ -101,8 +101,11 @@ def posting_age_profile(postings: DataFrame, late_after_days: int = LATE_AFTER_D
     date are counted apart. The median is exact (bucketed ranks), and
     late_share is the share of dated rows older than ``late_after_days``.
     """
-    rows = postings.select(market(F.col("country")).alias("country"),
-                           F.datediff(F.to_date("scraped_at"), F.col("posted_date")).alias("age_days"))
+    # Whole UTC days since the epoch on both sides, so the result does not
+    # depend on the session time zone.
+    scraped_day = F.floor(F.unix_seconds(F.col("scraped_at")) / 86400)
+    age_days = (scraped_day - F.unix_date(F.col("posted_date"))).cast("int")
+    rows = postings.select(market(F.col("country")).alias("country"), age_days.alias("age_days"))
     counts = rows.groupBy("country").agg(
         F.count(F.lit(1)).alias("postings"),
         F.count_if(F.col("age_days").isNull()).alias("undated"),
