@@ -52,6 +52,11 @@ UNSUPPORTED_PARAMS = ("reg_alpha", "reg_lambda")
 
 MAX_PARALLEL_FITS = 8
 
+# Rows per partition of a training set. Each boosting iteration runs a few
+# jobs over the whole input; below this many rows a partition is cheaper to
+# scan than another task is to schedule.
+ROWS_PER_FIT_PARTITION = 100_000
+
 
 def gbt_from_params(params: dict | None = None, seed: int = SEED) -> GBTRegressor:
     """A squared-error GBT configured from search-space parameter names.
@@ -95,7 +100,25 @@ def fit(train: DataFrame, params: dict | None = None, seed: int = SEED) -> GBTRe
     boosting runs cut their lineage every ``checkpointInterval`` trees.
     """
     checkpoint_dir(train.sparkSession)
-    return gbt_from_params(params, seed).fit(train)
+    return gbt_from_params(params, seed).fit(sized_for_fitting(train))
+
+
+def sized_for_fitting(train: DataFrame) -> DataFrame:
+    """Match the training set's partitions to its size (at most one per core).
+
+    Small training sets collapse to one partition, large ones keep (or get)
+    one partition per ``ROWS_PER_FIT_PARTITION`` rows up to the cluster's
+    default parallelism.
+    """
+    rows = train.count()
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    target = max(1, min(cores, -(-rows // ROWS_PER_FIT_PARTITION)))
+    current = train.rdd.getNumPartitions()
+    if target < current:
+        return train.coalesce(target)
+    if target > current:
+        return train.repartition(target)
+    return train
 
 
 def regression_metrics(scored: DataFrame, label: str = LABEL, prediction: str = PREDICTION) -> DataFrame:
