@@ -21,3 +21,24 @@ def test_mentions_scan_reads_only_needed_columns(spark, sf001):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<id:bigint,country:string>" in text
     assert "description" not in text
+
+
+# Queries that fit models or write tables run their work when called; the
+# rest are lazy and their plans can be inspected without executing them.
+EXECUTING = {"baseline_model", "cross_validate", "tune_model", "feature_importance",
+             "deduplicate_postings", "upsert_skill_names", "tag_and_link_skills",
+             "export_training_set", "train_salary_model", "predict_salaries", "drift_check",
+             "retrain_if_drifted", "ingest_result_pages"}
+
+
+def test_no_query_pairs_rows_or_calls_python(spark, sf001):
+    from hirescope.plans.catalog import QUERIES
+    offenders = {}
+    for name, fn in QUERIES.items():
+        if name in EXECUTING:
+            continue
+        plan = _plan(fn(spark, sf001))
+        bad = [k for k in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython") if k in plan]
+        if bad:
+            offenders[name] = bad
+    assert not offenders
