@@ -20,7 +20,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet datasets")
     parser.add_argument("--list", action="store_true", help="list the query names and exit")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
-    parser.add_argument("--out", help="write the full result as Parquet here instead of printing")
+    parser.add_argument("--out", help="write the full result as Parquet to this new path instead of printing")
     parser.add_argument("--master", default="local[*]", help="Spark master (default local[*])")
     parser.add_argument("--shuffle-partitions", type=int, default=8)
     args = parser.parse_args(argv)
@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
     df = QUERIES[args.query](spark, args.tables_dir)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(args.show, truncate=80)
     return 0

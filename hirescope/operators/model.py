@@ -9,7 +9,6 @@ pool, letting Spark run their small jobs side by side.
 from __future__ import annotations
 
 import json
-import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -225,23 +224,33 @@ class SavedModel:
     vocabulary: list[str]
 
 
-def save_model(model: GBTRegressionModel, vocabulary: list[str], path: str) -> None:
-    """Replace the model at ``path`` and store its vocabulary beside it."""
-    model.write().overwrite().save(os.path.join(path, "model"))
-    spark = model.sparkSession if hasattr(model, "sparkSession") else None
+def save_model(model: GBTRegressionModel, vocabulary: list[str], root: str) -> str:
+    """Publish the model and its vocabulary as a new run under ``root``; returns its folder.
+
+    The newest complete run is the current model; earlier runs stay as they were.
+    """
     from pyspark.sql import SparkSession
-    spark = spark or SparkSession.getActiveSession()
+
+    from hirescope.sources.sinks import mark_complete, new_run_id
+
+    spark = SparkSession.getActiveSession()
+    run_dir = f"{root}/run={new_run_id()}"
+    model.write().save(f"{run_dir}/model")
     (spark.createDataFrame([(i + 1, n) for i, n in enumerate(vocabulary)], "position int, name string")
-     .coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "vocabulary")))
+     .coalesce(1).write.mode("errorifexists").parquet(f"{run_dir}/vocabulary"))
+    mark_complete(spark, run_dir)
+    return run_dir
 
 
-def load_model(spark, path: str) -> SavedModel | None:
-    """The saved model and its vocabulary, or None when nothing is saved at ``path``."""
-    try:
-        model = GBTRegressionModel.load(os.path.join(path, "model"))
-        vocab = spark.read.parquet(os.path.join(path, "vocabulary")).orderBy("position").collect()
-    except Exception:
+def load_model(spark, root: str) -> SavedModel | None:
+    """The current (newest complete) model under ``root`` with its vocabulary, or None."""
+    from hirescope.sources.sinks import latest_run
+
+    run_dir = latest_run(spark, root)
+    if run_dir is None:
         return None
+    model = GBTRegressionModel.load(f"{run_dir}/model")
+    vocab = spark.read.parquet(f"{run_dir}/vocabulary").orderBy("position").collect()
     return SavedModel(model, [r["name"] for r in vocab])
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hirescope.operators.ingest import POSTING_COLUMNS, page_records, postings_from_records
 from hirescope.session import output_path
+from hirescope.sources import sinks
 from hirescope.sources.pages import flatten_pages, rejected_pages
 from hirescope.sources.tables import Tables
 
@@ -30,22 +31,24 @@ def load_pages(spark: SparkSession, pages: DataFrame, stored_postings: DataFrame
                postings_root: str, rejects_root: str) -> DataFrame:
     """Append the pages' records to the postings table and quarantine bad pages.
 
-    Each load is written to its own folder named by the id base it numbers
-    from, so rerunning a load over the same stored table replaces its own
-    output instead of appending it twice. Returns the rows written.
+    Each load is written once to its own folder named by the id base it
+    numbers from; repeating a load over the same stored table returns the
+    rows already committed instead of appending them twice.
     """
     base = stored_postings.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     folder = f"base_id={int(base)}"
-    # Numbering reads the records twice (page counts, then rows); keeping the
-    # parsed records avoids parsing every page body twice.
-    records = page_records(pages).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = postings_from_records(records, F.lit(int(base)).cast("bigint")).select(*POSTING_COLUMNS)
-        rows.write.mode("overwrite").parquet(f"{postings_root}/{folder}")
-    finally:
-        records.unpersist()
-    rejected_pages(pages).write.mode("overwrite").parquet(f"{rejects_root}/{folder}")
-    return spark.read.parquet(f"{postings_root}/{folder}")
+    out = f"{postings_root}/{folder}"
+    if not sinks.is_committed(spark, out):
+        # Numbering reads the records twice (page counts, then rows); keeping
+        # the parsed records avoids parsing every page body twice.
+        records = page_records(pages).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rows = postings_from_records(records, F.lit(int(base)).cast("bigint")).select(*POSTING_COLUMNS)
+            sinks.write_once(rows, out)
+        finally:
+            records.unpersist()
+    sinks.write_once(rejected_pages(pages), f"{rejects_root}/{folder}")
+    return spark.read.parquet(out)
 
 
 def ingest_result_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def deduplicate_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the unique-postings table: the lowest id per fingerprint, text cleaned."""
     raw = Tables(spark, tables_dir).job_postings.drop("raw_json", "scraped_at", "source")
     unique = postings.unique_postings(raw).select(*UNIQUE_POSTING_COLUMNS)
-    return sinks.replace_table(unique, output_path(spark, tables_dir, "unique_postings"))
+    return sinks.publish_table(unique, output_path(spark, tables_dir, "unique_postings"))
 
 
 def merge_skill_names(skills: DataFrame, skill_patterns: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def upsert_skill_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add the dictionary's unseen skill names to the skills table and write it."""
     t = Tables(spark, tables_dir)
     merged = merge_skill_names(t.skills, t.skill_patterns)
-    return sinks.replace_table(merged, output_path(spark, tables_dir, "skills"))
+    return sinks.publish_table(merged, output_path(spark, tables_dir, "skills"))
 
 
 def tag_and_link_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,19 +65,20 @@ def tag_and_link_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
     links = (postings.posting_tags(tagged)
              .join(skills.select(F.col("name").alias("skill"), F.col("id").alias("skill_id")), "skill")
              .select(F.col("id").alias("job_id"), F.col("skill_id").cast("int"), "skill"))
-    written = sinks.replace_table(links, output_path(spark, tables_dir, "job_skills"))
-    return written
+    return sinks.publish_table(links, output_path(spark, tables_dir, "job_skills"))
 
 
 def export_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the training matrix (one 0/1 column per feature) and its ordered vocabulary."""
     matrix, vocabulary = export_matrix(spark, tables_dir)
-    root = output_path(spark, tables_dir, "training_set")
+    run_dir = f"{output_path(spark, tables_dir, 'training_set')}/run={sinks.new_run_id()}"
     wide = matrix.select("id", "country", "log_salary_usd", *features.flag_columns(vocabulary))
-    wide.write.mode("overwrite").parquet(f"{root}/matrix")
+    wide.write.mode("errorifexists").parquet(f"{run_dir}/matrix")
     vocab = features.feature_vocabulary(mentions_of(spark, tables_dir))
-    vocab.coalesce(1).write.mode("overwrite").parquet(f"{root}/vocabulary")
-    return sinks.replace_table(matrix, f"{root}/long")
+    vocab.coalesce(1).write.mode("errorifexists").parquet(f"{run_dir}/vocabulary")
+    matrix.write.mode("errorifexists").parquet(f"{run_dir}/long")
+    sinks.mark_complete(spark, run_dir)
+    return spark.read.parquet(f"{run_dir}/long")
 
 
 @dataclass
@@ -101,7 +102,7 @@ def _train_and_publish(spark: SparkSession, tables_dir: str, model_type: str,
     run = sinks.append_model_run(spark, result, Tables(spark, tables_dir).model_runs,
                                  output_path(spark, tables_dir, "model_runs"), model_type,
                                  model.TUNED_PARAMS, trigger)
-    matrix.write.mode("overwrite").parquet(output_path(spark, tables_dir, "drift_baseline"))
+    sinks.publish_table(matrix, output_path(spark, tables_dir, "drift_baseline"))
     rows.unpersist()
     return TrainingResult(result, run)
 

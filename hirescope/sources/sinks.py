@@ -1,14 +1,19 @@
 """Writers for the tables and logs the jobs produce.
 
-Derived tables (unique postings, skill links, training exports) are written
-with ``overwrite`` so a rerun after a failure replaces a partial result. Logs
-(model runs, drift reports) are append-only and take the next id above every
-id already stored, in the base table and in earlier appends.
+Nothing is ever deleted. Derived tables (unique postings, skill links,
+training exports, models) are published as a new ``run=<id>`` folder per job
+run, and readers take the latest committed run, so a failed or repeated run
+never removes or corrupts an earlier result. Loads keyed by their input
+(a page load, a stream batch) are written once and returned as they are when
+repeated. Logs (model runs, drift reports) are append-only and take the next
+id above every id already stored, in the base table and in earlier appends.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,15 +36,64 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite the table at ``path`` with ``df`` and return what was written.
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def new_run_id() -> str:
+    """A sortable, unique id for one job run: UTC time plus a random suffix."""
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+
+
+def latest_run(spark: SparkSession, root: str) -> str | None:
+    """The newest committed ``run=<id>`` folder under ``root``, or None."""
+    if not path_exists(spark, root):
+        return None
+    fs, hadoop_root = _fs_path(spark, root)
+    runs = sorted(st.getPath().getName() for st in fs.listStatus(hadoop_root)
+                  if st.isDirectory() and st.getPath().getName().startswith("run="))
+    for name in reversed(runs):
+        candidate = f"{root}/{name}"
+        if is_committed(spark, candidate) or path_exists(spark, f"{candidate}/_COMPLETE"):
+            return candidate
+    return None
 
-    An empty ``df`` leaves an empty table, not a missing one.
+
+def mark_complete(spark: SparkSession, run_dir: str) -> None:
+    """Mark a run folder holding several outputs as complete (written last)."""
+    spark.createDataFrame([(run_dir,)], "run string").coalesce(1).write.mode("errorifexists").parquet(
+        f"{run_dir}/_COMPLETE")
+
+
+def publish_table(df: DataFrame, root: str, run_id: str | None = None) -> DataFrame:
+    """Write ``df`` as a new run of the table at ``root`` and return what was written.
+
+    An empty ``df`` publishes an empty table, not a missing one.
     """
-    df.write.mode("overwrite").parquet(path)
+    path = f"{root}/run={run_id or new_run_id()}"
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` unless a committed write is already there; read it back.
+
+    For outputs keyed by their input (one page load, one stream batch): a
+    repeat returns the committed rows instead of writing them twice.
+    """
+    spark = df.sparkSession
+    if not is_committed(spark, path):
+        df.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 

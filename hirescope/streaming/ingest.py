@@ -3,8 +3,8 @@
 Landed page files are read as a file stream (oldest first, a bounded number
 of files per micro-batch). Each micro-batch is flattened and numbered exactly
 like the batch load and written with ``foreachBatch`` into its own
-``batch=<id>`` folder with ``overwrite``: when a batch is replayed after a
-failure, it replaces its earlier partial output instead of adding rows twice.
+``batch=<id>`` folder, once: when a committed batch is replayed after a
+failure, its rows are kept as they are instead of being added twice.
 Ids continue from the stored maximum captured before the first batch plus
 the rows of earlier batches, read from a small per-batch ledger.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from hirescope.operators.ingest import POSTING_COLUMNS, page_records, postings_from_records
 from hirescope.sources.pages import rejected_pages
-from hirescope.sources.sinks import path_exists
+from hirescope.sources.sinks import is_committed, path_exists, write_once
 from hirescope.sources.tables import RESULT_PAGES
 
 LEDGER_SCHEMA = T.StructType([
@@ -33,8 +33,7 @@ def _id_base(spark: SparkSession, stored_postings: DataFrame, postings_root: str
     if path_exists(spark, marker):
         return int(spark.read.parquet(marker).first()["base"])
     base = stored_postings.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("base"))
-    base.coalesce(1).write.mode("overwrite").parquet(marker)
-    return int(spark.read.parquet(marker).first()["base"])
+    return int(write_once(base.coalesce(1), marker).first()["base"])
 
 
 def ingest_pages_stream(spark: SparkSession, landing_dir: str, stored_postings: DataFrame,
@@ -50,17 +49,18 @@ def ingest_pages_stream(spark: SparkSession, landing_dir: str, stored_postings:
             earlier = (spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
                        .filter(F.col("batch") < batch_id)
                        .agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])
-        records = page_records(pages).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            rows = postings_from_records(records, F.lit(base + int(earlier)).cast("bigint"))
-            out = f"{postings_root}/batch={batch_id}"
-            rows.select(*POSTING_COLUMNS).write.mode("overwrite").parquet(out)
-        finally:
-            records.unpersist()
-        rejected_pages(pages).write.mode("overwrite").parquet(f"{rejects_root}/batch={batch_id}")
+        out = f"{postings_root}/batch={batch_id}"
+        if not is_committed(spark, out):
+            records = page_records(pages).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                rows = postings_from_records(records, F.lit(base + int(earlier)).cast("bigint"))
+                write_once(rows.select(*POSTING_COLUMNS), out)
+            finally:
+                records.unpersist()
+        write_once(rejected_pages(pages), f"{rejects_root}/batch={batch_id}")
         written = spark.read.parquet(out).count()
-        (spark.createDataFrame([(int(batch_id), int(written))], LEDGER_SCHEMA)
-         .coalesce(1).write.mode("overwrite").parquet(f"{ledger_path}/batch_id={batch_id}"))
+        write_once(spark.createDataFrame([(int(batch_id), int(written))], LEDGER_SCHEMA).coalesce(1),
+                   f"{ledger_path}/batch_id={batch_id}")
 
     stream = (spark.readStream.schema(RESULT_PAGES)
               .option("maxFilesPerTrigger", files_per_batch)
