@@ -12,15 +12,22 @@ of a batch needs constant memory; batches are bounded by ``files_per_batch``.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hirescope.operators.postings import fingerprint_postings
 from hirescope.sources.tables import JOB_POSTINGS
 
+# The stateful function runs in Python workers, which may not have this
+# package installed; shipping this module's functions by value keeps the job
+# runnable wherever the driver can import it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OUTPUT_SCHEMA = "id long, dedup_hash string, country string"
 STATE_SCHEMA = "first_id long"
 
