@@ -235,3 +235,20 @@ def company_skill_demand(tagged: DataFrame, k: int = 5, collation: str = "UNICOD
     ranked = rank_within(counts, "_company", k)
     return (ranked.join(spelling, "_company")
             .select("company", "rank", "skill", "job_count"))
+
+
+def skill_trend_by_month(tags: DataFrame) -> DataFrame:
+    """Mentions per (market, skill, month of posted_date) and the change from the previous month seen.
+
+    ``tags`` holds one (id, country, posted_date, skill) row per tag of a
+    unique posting. Each (market, skill) series has one row per month, so the
+    ``lag`` window works on small per-series partitions.
+    """
+    monthly = (tags.select(F.lower(F.trim("country")).alias("country"), "skill",
+                           F.trunc("posted_date", "month").alias("month"))
+               .filter(F.col("country").isNotNull() & F.col("month").isNotNull())
+               .groupBy("country", "skill", "month").agg(F.count(F.lit(1)).alias("job_count")))
+    w = Window.partitionBy("country", "skill").orderBy("month")
+    previous = F.lag("job_count").over(w)
+    return monthly.select("country", "skill", "month", "job_count", previous.alias("previous_count"),
+                          (F.col("job_count") - previous).alias("change"))

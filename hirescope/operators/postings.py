@@ -62,9 +62,10 @@ def tag_postings(cleaned: DataFrame, dictionary: list[SkillEntry]) -> DataFrame:
             .withColumn("skills_count", F.size("matched_skills")))
 
 
-def tagged_unique_postings(postings: DataFrame, dictionary: list[SkillEntry]) -> DataFrame:
-    """Unique postings with their tags; only the columns tagging needs are carried."""
-    narrow = postings.select("id", "country", "title", "company", "description")
+def tagged_unique_postings(postings: DataFrame, dictionary: list[SkillEntry],
+                           keep: list[str] | None = None) -> DataFrame:
+    """Unique postings with their tags; only the columns tagging needs (and ``keep``) are carried."""
+    narrow = postings.select("id", "country", "title", "company", "description", *(keep or []))
     return tag_postings(unique_postings(narrow), dictionary)
 
 

@@ -32,6 +32,7 @@ QUERIES = {
     "skill_demand_by_country": postings.skill_demand_by_country,
     "distinct_postings_approx": postings.distinct_postings_approx,
     "company_skill_demand": postings.company_skill_demand,
+    "skill_trend_by_month": postings.skill_trend_by_month,
     "postings_by_country": quality.postings_by_country,
     "salary_coverage": quality.salary_coverage,
     "salary_coverage_by_company": quality.salary_coverage_by_company,

@@ -118,3 +118,12 @@ def company_skill_demand(spark: SparkSession, tables_dir: str, k: int = 5) -> Da
     """
     tagged = _tagged(spark, tables_dir)
     return demand.company_skill_demand(tagged, k)
+
+
+def skill_trend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly skill mentions per market over unique postings, with month-over-month change."""
+    t = Tables(spark, tables_dir)
+    raw = _raw(spark, tables_dir, TEXT_COLUMNS + ["posted_date"])
+    tagged = postings.tagged_unique_postings(raw, load_dictionary(t.skill_patterns), keep=["posted_date"])
+    tags = tagged.select("id", "country", "posted_date", F.explode_outer("matched_skills").alias("skill"))
+    return demand.skill_trend_by_month(tags.filter(F.col("skill").isNotNull()))
