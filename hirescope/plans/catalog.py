@@ -60,6 +60,7 @@ QUERIES = {
     "best_run": runs.best_run,
     "run_parameters": runs.run_parameters,
     "retrain_due": runs.retrain_due,
+    "retrain_history": runs.retrain_history,
     "regression_metrics": model.regression_metrics,
     "baseline_model": model.baseline_model,
     "cross_validate": model.cross_validate,
