@@ -120,3 +120,30 @@ def salary_anomalies(salaried: DataFrame) -> DataFrame:
         F.count_if(F.col("salary_min") == F.col("salary_max")).alias("equal_bounds"),
         F.count_if(F.col("salary_usd") < HOURLY_SCALE_USD).alias("hourly_scale"),
         F.count_if(F.coalesce(outlier, F.lit(False))).alias("outliers"))
+
+
+# Seniority and level words removed from titles before grouping, so that
+# "Senior Data Engineer" and "Data Engineer" compare as one role.
+SENIORITY_WORDS = ("senior", "sr", "junior", "jr", "lead", "principal", "staff", "graduate",
+                   "trainee", "intern", "head", "chief", "associate")
+
+
+def normalised_title(title_clean):
+    """Lower-cased clean title without seniority words, white space collapsed."""
+    words = "|".join(SENIORITY_WORDS)
+    stripped = F.regexp_replace(F.lower(title_clean), rf"\b(?:{words})\b\.?", " ")
+    return F.trim(F.regexp_replace(stripped, r"\s+", " "))
+
+
+def market_salary_by_title(salaried_titles: DataFrame) -> DataFrame:
+    """Per (market, normalised title): salaried postings and the exact median USD salary.
+
+    ``salaried_titles`` holds market, title (normalised) and salary_usd of
+    unique salaried postings; the median uses the bucketed rank operator.
+    """
+    rows = salaried_titles.filter(F.col("market").isNotNull()).select(
+        F.col("market").alias("country"), "title", "salary_usd")
+    counts = rows.groupBy("country", "title").agg(F.count(F.lit(1)).alias("postings"))
+    medians = exact_quantiles(rows, ["country", "title"], "salary_usd", {"median_usd": 0.5})
+    joined = join_null_safe(counts, medians, ["country", "title"], "left")
+    return joined.select("country", "title", "postings", F.round("median_usd", 2).alias("median_usd"))

@@ -45,6 +45,7 @@ QUERIES = {
     "salary_quantiles_approx": quality.salary_quantiles_approx,
     "posting_age_profile": quality.posting_age_profile,
     "salary_anomalies": quality.salary_anomalies,
+    "market_salary_by_title": quality.market_salary_by_title,
     "feature_vocabulary": features.feature_vocabulary,
     "training_matrix": features.training_matrix,
     "recent_postings": features.recent_postings,

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from hirescope.functions.money import with_salary_columns
 from hirescope.functions.text import market
 from hirescope.operators import quality, salary
+from hirescope.operators.parallelism import spread_rows
+from hirescope.operators.postings import unique_postings
 from hirescope.sources.tables import Tables
 
 MODEL_MARKETS = ("gb", "us")
@@ -83,3 +85,13 @@ def posting_age_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def salary_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per market: salaried postings with inverted, equal, hourly-scale or outlying pay."""
     return salary.salary_anomalies(_salaried(spark, tables_dir))
+
+
+def market_salary_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median USD salary per market and normalised job title over unique salaried postings."""
+    raw = spread_rows(_postings(spark, tables_dir).select(
+        "id", "country", "title", "company", "description", "salary_min", "salary_max"))
+    unique = unique_postings(raw).select(
+        "id", "country", salary.normalised_title(F.col("title_clean")).alias("title"),
+        "salary_min", "salary_max")
+    return salary.market_salary_by_title(with_salary_columns(unique))
