@@ -57,3 +57,26 @@ def test_js_distance_symmetric_and_zero_on_equal_rates(spark):
     assert abs(out[0] - out[1]) < 1e-15
     assert out[2] == 0.0 and out[4] == 0.0
     assert abs(out[3] - np.sqrt(np.log(2))) < 1e-12
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from hirescope.functions.skills import load_dictionary
+    from hirescope.operators.ingest import postings_from_pages
+    from hirescope.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    dictionary = load_dictionary(t.skill_patterns)
+    raw = t.job_postings.select("id", "country", "title", "company", "description")
+
+    def tags(df):
+        return sorted((r["id"], tuple(r["matched_skills"]))
+                      for r in postings.tagged_unique_postings(df, dictionary).collect())
+
+    assert tags(raw.repartition(3)) == tags(raw.repartition(11))
+
+    def ids(df):
+        return sorted((r["page_id"], r["pos"], r["id"])
+                      for r in postings_from_pages(df, F.lit(100).cast("bigint")).collect())
+
+    pages = t.result_pages
+    assert ids(pages.repartition(2)) == ids(pages.repartition(5))
