@@ -49,3 +49,21 @@ def test_split_is_stable_under_repartitioning(spark, sf001):
     a = sorted(rows.select("id", "is_test").collect())
     b = sorted(features.split_train_test(rows.drop("is_test").repartition(7)).select("id", "is_test").collect())
     assert a == b
+
+
+def test_search_scores_every_candidate(spark, sf001):
+    rows, _ = model_queries.training_rows(spark, sf001)
+    train = features.assign_folds(rows.filter(~F.col("is_test")))
+    candidates = [{"n_estimators": 3, "max_depth": 2}, {"n_estimators": 4, "max_depth": 3}]
+    scores = model.search(train, candidates, folds=2, parallelism=4)
+    assert len(scores) == 2 and all(s > 0 for s in scores)
+    per_fold = model.cross_validate(train, candidates[0], folds=2)
+    assert abs(scores[0] - sum(r for _, _, r in per_fold) / 2) < 1e-9
+
+
+def test_sampled_parameters_are_seeded_and_in_range():
+    a = model.sample_params(30, 42)
+    assert a == model.sample_params(30, 42) and a != model.sample_params(30, 7)
+    for params in a:
+        for name, (lo, hi, _) in model.SEARCH_SPACE.items():
+            assert lo <= params[name] <= hi
