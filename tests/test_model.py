@@ -67,3 +67,23 @@ def test_sampled_parameters_are_seeded_and_in_range():
     for params in a:
         for name, (lo, hi, _) in model.SEARCH_SPACE.items():
             assert lo <= params[name] <= hi
+
+
+def test_planted_signal_ranks_first(spark):
+    import random
+
+    rng = random.Random(5)
+    vocabulary = ["Go", "Java", "Python", "Rust", "country_gb", "country_us"]
+    rows = []
+    for i in range(600):
+        skills = sorted(s for s in vocabulary[:4] if rng.random() < 0.5)
+        gb = rng.random() < 0.5
+        # made-up salaries: Rust adds a large premium, the market a small one
+        y = 11.0 + (0.8 if "Rust" in skills else 0.0) + (0.1 if gb else 0.0) + rng.gauss(0, 0.05)
+        rows.append((i, skills, int(gb), int(not gb), y))
+    df = spark.createDataFrame(rows, "id long, skills array<string>, country_gb int, country_us int, "
+                                     "log_salary_usd double")
+    fitted = model.fit(model.with_features(df, vocabulary), {"n_estimators": 10, "max_depth": 3})
+    ranked = [name for name, _ in model.feature_importance(fitted, vocabulary, 6)]
+    assert ranked[0] == "Rust"
+    assert ranked.index("country_gb") < 3 or ranked.index("country_us") < 3
