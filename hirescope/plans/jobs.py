@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.skills import load_dictionary
 from hirescope.operators import drift, features, model, postings, runs
+from hirescope.operators.parallelism import spread_rows
 from hirescope.plans.demand import mentions_of
 from hirescope.plans.model import (MODEL_TYPE, RETRAIN_MODEL_TYPE, export_matrix, fit_tuned,
                                    model_dir)
@@ -28,7 +29,7 @@ UNIQUE_POSTING_COLUMNS = ["id", "country", "title_clean", "company_clean", "loca
 
 def deduplicate_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the unique-postings table: the lowest id per fingerprint, text cleaned."""
-    raw = Tables(spark, tables_dir).job_postings.drop("raw_json", "scraped_at", "source")
+    raw = spread_rows(Tables(spark, tables_dir).job_postings.drop("raw_json", "scraped_at", "source"))
     unique = postings.unique_postings(raw).select(*UNIQUE_POSTING_COLUMNS)
     return sinks.publish_table(unique, output_path(spark, tables_dir, "unique_postings"))
 
@@ -61,7 +62,8 @@ def tag_and_link_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag unique postings, upsert unseen names, and replace the posting-skill links."""
     t = Tables(spark, tables_dir)
     skills = upsert_skill_names(spark, tables_dir)
-    tagged = postings.tagged_unique_postings(t.job_postings, load_dictionary(t.skill_patterns))
+    raw = spread_rows(t.job_postings.select("id", "country", "title", "company", "description"))
+    tagged = postings.tagged_unique_postings(raw, load_dictionary(t.skill_patterns))
     links = (postings.posting_tags(tagged)
              .join(skills.select(F.col("name").alias("skill"), F.col("id").alias("skill_id")), "skill")
              .select(F.col("id").alias("job_id"), F.col("skill_id").cast("int"), "skill"))

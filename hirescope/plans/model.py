@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirescope.operators import features, model, postings
+from hirescope.operators.parallelism import spread_rows
 from hirescope.plans.demand import mentions_of
 from hirescope.plans.features import vocabulary_of
 from hirescope.session import output_path
@@ -33,8 +34,8 @@ def training_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list
 
 def unique_posting_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored postings reduced to the lowest id per fingerprint (columns the matrix needs)."""
-    raw = Tables(spark, tables_dir).job_postings.select(
-        "id", "country", "title", "company", "description", "salary_min", "salary_max")
+    raw = spread_rows(Tables(spark, tables_dir).job_postings.select(
+        "id", "country", "title", "company", "description", "salary_min", "salary_max"))
     return postings.unique_postings(raw).select("id", "country", "salary_min", "salary_max")
 
 
