@@ -144,8 +144,10 @@ def append_drift_report(spark: SparkSession, summary: DataFrame, base_reports: D
     report file always has.
     """
     log = log_table(spark, base_reports, log_path, DRIFT_REPORTS)
+    session_tz = spark.conf.get("spark.sql.session.timeZone")
+    utc_wall_clock = F.to_utc_timestamp(F.current_timestamp(), session_tz)
     report = F.struct(
-        F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss").alias("run_ts"),
+        F.date_format(utc_wall_clock, "yyyy-MM-dd'T'HH:mm:ss").alias("run_ts"),
         "reference_samples", "current_samples", "total_features", "features_drifted",
         "feature_drift_pct", "drifted_columns", "target_drift", "alert_triggered",
         F.lit(float(threshold_pct)).alias("threshold_pct"))
