@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.operators import features
+from hirescope.operators.demand import distinct_skill_names
 from hirescope.plans.demand import mentions_of
 from hirescope.sources.tables import Tables
 
 
 def vocabulary_of(spark: SparkSession, tables_dir: str) -> list[str]:
-    """Ordered feature names derived from the stored mentions."""
-    return features.vocabulary_names(features.feature_vocabulary(mentions_of(spark, tables_dir)))
+    """Ordered feature names derived from the stored mentions.
+
+    The same list as ``feature_vocabulary``, fetched with one pass over the
+    mentions: sorted distinct skill names, then the country flags.
+    """
+    names = distinct_skill_names(mentions_of(spark, tables_dir), features.MAX_VOCABULARY)
+    return names + list(features.COUNTRY_FLAGS)
 
 
 def feature_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
