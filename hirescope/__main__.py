@@ -21,7 +21,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the query names and exit")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     parser.add_argument("--out", help="write the full result as Parquet to this new path instead of printing")
-    parser.add_argument("--master", default="local[*]", help="Spark master (default local[*])")
+    parser.add_argument("--master", default=None,
+                        help="Spark master (default: the launcher's, or local[*] when run directly)")
     parser.add_argument("--shuffle-partitions", type=int, default=8)
     args = parser.parse_args(argv)
     if args.list:

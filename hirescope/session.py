@@ -28,27 +28,30 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "hirescope", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's defaults.
 
-    On a cluster, pass the cluster's master and a shuffle partition count
-    sized so that one partition of the largest shuffle fits executor memory
+    ``master=None`` keeps whatever master the launcher configured (for
+    example ``spark-submit --master yarn``). On a cluster, size the shuffle
+    partitions so one partition of the largest shuffle fits executor memory
     (roughly input bytes / 128 MB).
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(SESSION_DEFAULTS)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    if master.startswith("local"):
-        # Shuffle partitions already match the cores here; merging them would
-        # leave cores idle during the CPU-heavy stages after a shuffle
-        # (tagging runs 47 regular expressions per unique posting).
-        conf["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if spark.sparkContext.master.startswith("local") and "spark.sql.adaptive.coalescePartitions.enabled" not in (extra or {}):
+        # Shuffle partitions already match the cores here; merging them would
+        # leave cores idle during the CPU-heavy stages after a shuffle
+        # (tagging runs 47 regular expressions per unique posting).
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return spark
 
 
