@@ -88,7 +88,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = _conf(spark, CHECKPOINT_CONF)
     if not configured:
         configured = os.path.join(warehouse_dir(spark), "_checkpoints")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     spark.sparkContext.setCheckpointDir(configured)
     return configured
 
