@@ -4,9 +4,9 @@ A document is the set of its runs of ``width`` words, in an order that puts
 common runs last. Two sets as similar as required share a run within short
 prefixes of that order. Documents with the same prefix and size form one group,
 so copies take part once. Groups are joined on the runs of their prefixes;
-pairs whose sizes rule out the similarity are dropped. What remains falls into
-clusters of groups. Clusters are expanded to their documents, and every pair
-is verified on the whole sets.
+pairs whose sizes rule out the similarity, or that share too few of these runs,
+are dropped. What remains falls into clusters of groups. Clusters are expanded
+to their documents, and every pair is verified on the whole sets.
 
 Only texts in a cluster are read again. A large cluster is dealt out as pairs
 of blocks, so no task gets all of it. Verified links reach Spark as a spanning
@@ -36,9 +36,21 @@ class Similarity:
     width: int = 5
     percent: int = 80
 
+    def shared(self, size):
+        """How many shingles of its prefix a set of this size shares with any linked one, at least.
+
+        Chance matches of a few words stay below this in all but short texts.
+        A linked set of few shingles may not have as many: see ``overlap``.
+        """
+        return size // 50 + 3
+
+    def overlap(self, size):
+        """How many shingles a set of this size has in common with any linked one, at least."""
+        return (size * self.percent + 99) // 100
+
     def prefix(self, size: int) -> int:
-        """How many of ``size`` ordered shingles two linked sets must share one in."""
-        return size - (size * self.percent + 99) // 100 + 1
+        """How many shingles, in order, are sure to hold the shared ones."""
+        return min(size, size - self.overlap(size) + self.shared(size))
 
 
 def set_hash(shingles: np.ndarray) -> int:
@@ -109,18 +121,29 @@ def prefixes(texts: DataFrame, rule: Similarity, common: np.ndarray) -> DataFram
     return texts.mapInPandas(read, "id long, key long, n long, content long, group long, prefix array<long>")
 
 
-def candidate_clusters(read: DataFrame, rule: Similarity) -> DataFrame:
-    """Groups that a chain of shared prefix shingles and similar sizes connects.
+def candidate_clusters(read: DataFrame, rule: Similarity, few: int = 8) -> DataFrame:
+    """Groups connected by pairs that may be similar.
 
-    Along one shingle, groups stand in order of size. If two of them are near
-    enough in size, so are all neighbours between them; linking neighbours
-    therefore keeps every pair that can be similar in one cluster.
+    A shingle with up to ``few`` groups yields its pairs, and a pair counts when
+    it has come up as often as the prefixes of linked sets require. With more
+    groups, they stand in order of size and only neighbours are paired, at
+    once: if two of them are near enough in size, so are all neighbours between
+    them. Either way every pair that can be similar ends up in one cluster.
     """
-    along = W.partitionBy("shingle").orderBy("n", "group")
-    posted = read.select("n", "group", F.explode("prefix").alias("shingle"))
-    chained = (posted.withColumn("before", F.lag("group").over(along)).withColumn("n_before", F.lag("n").over(along))
-               .where((F.col("before") != F.col("group")) & (100 * F.col("n_before") >= rule.percent * F.col("n"))))
-    return connected_components(chained.select("before", "group").distinct(), "before", "group")
+    same = W.partitionBy("shingle")
+    along = same.orderBy("n", "group")
+    posted = (read.select("n", "group", F.explode("prefix").alias("shingle"))
+              .withColumn("holders", F.count("*").over(same)).where("holders > 1").select("shingle", "n", "group").distinct()
+              .withColumn("holders", F.count("*").over(same)).where("holders > 1"))
+    following = F.collect_list(F.struct("n", "group")).over(along.rowsBetween(1, few - 1))
+    near = F.when(F.col("holders") <= few, following).otherwise(F.slice(following, 1, 1))
+    pairs = (posted.withColumn("near", near).select("group", "n", "holders", F.explode("near").alias("next"))
+             .where(100 * F.col("n") >= rule.percent * F.col("next.n"))
+             .groupBy(F.least("group", "next.group").alias("a"), F.greatest("group", "next.group").alias("b"))
+             .agg(F.count("*").alias("times"), F.max("holders").alias("holders"), F.min("n").alias("n"),
+                  F.max("next.n").alias("n_next")))
+    needed = F.least(F.expr("n div 50 + 3"), F.expr(f"(n_next * {rule.percent} + 99) div 100"))
+    return connected_components(pairs.where((F.col("times") >= needed) | (F.col("holders") > few)), "a", "b")
 
 
 def links_between(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
