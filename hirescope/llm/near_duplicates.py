@@ -60,7 +60,7 @@ def set_hash(shingles: np.ndarray) -> int:
     return int(value.astype(np.int64))
 
 
-def common_shingles(texts: DataFrame, rule: Similarity, chunk: int = 2_000_000, most: int = 200_000) -> np.ndarray:
+def common_shingles(texts: DataFrame, rule: Similarity, chunk: int = 4_000_000, most: int = 500_000) -> np.ndarray:
     """The shingles that most documents share, from rare to common.
 
     They are counted over all texts, in chunks of whole documents, and only
@@ -73,7 +73,7 @@ def common_shingles(texts: DataFrame, rule: Similarity, chunk: int = 2_000_000,
 
         def repeated() -> pd.DataFrame:
             values, counts = np.unique(np.concatenate([*sets.values(), np.empty(0, np.uint64)]), return_counts=True)
-            often = counts >= 3
+            often = counts >= 2
             return pd.DataFrame({"shingle": values[often].view(np.int64), "n": counts[often]})
 
         for batch in batches:
@@ -88,9 +88,8 @@ def common_shingles(texts: DataFrame, rule: Similarity, chunk: int = 2_000_000,
         yield repeated()
 
     counted = (texts.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle")
-               .agg(F.sum("n").alias("n")).where("n >= 8").orderBy(F.desc("n"), "shingle").limit(most))
-    ordered = [r["shingle"] for r in counted.collect()]
-    return np.array(ordered[::-1], np.int64).view(np.uint64)
+               .agg(F.sum("n").alias("n")).where("n >= 4").orderBy(F.desc("n"), "shingle").limit(most).toPandas())
+    return counted["shingle"].to_numpy(np.int64)[::-1].copy().view(np.uint64)
 
 
 def prefixes(texts: DataFrame, rule: Similarity, common: np.ndarray) -> DataFrame:
@@ -121,7 +120,7 @@ def prefixes(texts: DataFrame, rule: Similarity, common: np.ndarray) -> DataFram
     return texts.mapInPandas(read, "id long, key long, n long, content long, group long, prefix array<long>")
 
 
-def candidate_clusters(read: DataFrame, rule: Similarity, few: int = 8) -> DataFrame:
+def candidate_clusters(read: DataFrame, rule: Similarity, few: int = 32) -> DataFrame:
     """Groups connected by pairs that may be similar.
 
     A shingle with up to ``few`` groups yields its pairs, and a pair counts when
