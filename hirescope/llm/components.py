@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,16 +18,48 @@ def _pointed(near: DataFrame, least: Column, keep: Column) -> DataFrame:
     return linked.unionByName(smallest.select("node", F.col("least").alias("other"))).where("node <> other").distinct()
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    """Replace the links that one task reads by stars around the smallest node of each part they connect.
+
+    Batches bound what a task holds, so this only shortens the paths; it needn't
+    find whole components.
+    """
+
+    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        root: dict[int, int] = {}
+
+        def find(node: int) -> int:
+            while (up := root.setdefault(node, node)) != node:
+                root[node] = root[up]
+                node = root[node]
+            return node
+
+        def stars() -> pd.DataFrame:
+            return pd.DataFrame([(n, r) for n in root if (r := find(n)) != n], columns=["node", "other"], dtype="int64")
+
+        for batch in batches:
+            for a, b in zip(batch["node"].tolist(), batch["other"].tolist(), strict=True):
+                a, b = find(a), find(b)
+                root[max(a, b)] = min(a, b)
+            if len(root) > 1_000_000:
+                yield stars()
+                root.clear()
+        yield stars()
+
+    return links.mapInPandas(contract, "node long, other long")
+
+
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``node`` and the smallest node it is connected with, ``component``, for every node with an edge.
 
     Two steps take turns until nothing changes: each node links its larger
     neighbours to the smallest node around it, then its smaller ones. Edges
-    never become more, and a graph of n nodes settles in about log(n) rounds.
+    never become more, and a graph of n nodes settles in about log(n) rounds;
+    contracting the links of each task first saves some of them.
     """
     links = (edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other"))
              .where("node <> other").distinct())
-    links, state = written(links, "links"), None
+    links, state = written(_contracted(written(links, "links")), "links"), None
     while True:
         both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
         larger = _pointed(both, F.least("node", "least"), F.col("other") > F.col("node"))
