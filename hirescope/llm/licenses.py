@@ -27,8 +27,8 @@ BASE = {
 }
 
 # Texts without any of these hold no license that a rule knows.
-KEYWORDS = ("licen", "gpl", "cc by", "cc0", "creative commons", "public domain", "copyright", "hereby granted",
-            "redistribution and use", "all rights reserved")
+KEYWORDS = ("licen", "gpl", "cc by", "cc0", "creative commons", "public domain", "copyright", "bsd ", "hereby granted",
+            "permission to use", "redistribution and use", "all rights reserved")
 
 # Label, names as regular expressions (full names first), versions.
 NAMED = (

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -42,11 +42,11 @@ class Similarity:
         Chance matches of a few words stay below this in all but short texts.
         A linked set of few shingles may not have as many: see ``overlap``.
         """
-        return size // 50 + 3
+        return F.floor(size / 50) + 3 if isinstance(size, Column) else size // 50 + 3
 
     def overlap(self, size):
         """How many shingles a set of this size has in common with any linked one, at least."""
-        return (size * self.percent + 99) // 100
+        return size * self.percent / 100 if isinstance(size, Column) else (size * self.percent + 99) // 100
 
     def prefix(self, size: int) -> int:
         """How many shingles, in order, are sure to hold the shared ones."""
@@ -141,7 +141,7 @@ def candidate_clusters(read: DataFrame, rule: Similarity, few: int = 32) -> Data
              .groupBy(F.least("group", "next.group").alias("a"), F.greatest("group", "next.group").alias("b"))
              .agg(F.count("*").alias("times"), F.max("holders").alias("holders"), F.min("n").alias("n"),
                   F.max("next.n").alias("n_next")))
-    needed = F.least(F.expr("n div 50 + 3"), F.expr(f"(n_next * {rule.percent} + 99) div 100"))
+    needed = F.least(rule.shared(F.col("n")), rule.overlap(F.col("n_next")))
     return connected_components(pairs.where((F.col("times") >= needed) | (F.col("holders") > few)), "a", "b")
 
 

@@ -6,8 +6,10 @@ more documents than the limit are taken out, and a document that is left with
 too little of its own is rejected.
 
 Copies of one document must not make its own lines look like boilerplate, so
-documents are told apart by the smallest hash among their three-word runs,
-which copies and light edits share.
+documents are told apart by the smallest and by the largest hash among their
+three-word runs, which copies and light edits share; the count that separates
+more documents holds, in case one of the two lies in the boilerplate. Documents with hardly any text but the same
+boilerplate look alike as well; it is recognised by the host's other documents.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ def row_key(docs: DataFrame, doc_id: str, text: str, source: str) -> Column:
 
 
 def text_statistics(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """One narrow row per document: its statistics, sketch and hashed lines.
+    """One narrow row per document: its statistics, sketches and hashed lines.
 
     ``n_repeat_words`` counts words covered by three-word runs that occur at
     least twice. Each run's hash carries its position in the low bits, so one
@@ -59,11 +61,12 @@ def text_statistics(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.xxhash64(F.regexp_replace(F.trim(F.lower(line)), SPACE, " ")).alias("line"),
         F.regexp_count(line, F.lit(SPACED_WORD)).alias("words")))
     return (read.withColumn("n_words", n.cast("long")).withColumn("room", room).withColumn("runs", runs)
-            .withColumn("sketch", F.coalesce(F.array_min("runs"), F.col("key")))
+            .withColumn("low", F.coalesce(F.array_min("runs"), F.col("key")))
+            .withColumn("high", F.coalesce(F.array_max("runs"), F.col("key")))
             .withColumn("placed", placed).drop("runs", "words").withColumn("repeated", repeated).drop("placed")
             .select("doc_id", "host", "key", "n_words", "word_chars", "n_symbols",
                     (F.size("filled") - F.size(F.array_distinct("filled"))).cast("long").alias("n_dup_lines"),
-                    covered.alias("n_repeat_words"), "sketch", lines.alias("lines")))
+                    covered.alias("n_repeat_words"), "low", "high", lines.alias("lines")))
 
 
 def judge_documents(docs: DataFrame, min_documents: int = 20, max_host_share: float = 0.01,
@@ -80,10 +83,10 @@ def judge_documents(docs: DataFrame, min_documents: int = 20, max_host_share: fl
     has no words and fails; a missing host is a host of its own.
     """
     facts = written(text_statistics(docs, **columns).withColumn("row", F.monotonically_increasing_id()), "text-facts")
-    lines = facts.select("row", "host", "sketch", F.inline("lines"))
+    lines = facts.select("row", "host", "low", "high", F.inline("lines"))
     hosts = facts.groupBy("host").agg(F.count("*").alias("documents"))
-    shared = (lines.select("host", "line", "sketch").distinct()
-              .groupBy("host", "line").agg(F.count("*").alias("holders")).where(F.col("holders") > min_documents))
+    apart = F.greatest(F.count_distinct("low"), F.count_distinct("high"))
+    shared = lines.groupBy("host", "line").agg(apart.alias("holders")).where(F.col("holders") > min_documents)
     frequent = (shared.alias("s").join(hosts.alias("h"), F.col("s.host").eqNullSafe(F.col("h.host")))
                 .where(F.col("holders") > F.col("documents") * max_host_share).select("s.host", "line"))
     removed = (lines.alias("l").join(frequent.alias("f"), (F.col("l.line") == F.col("f.line"))
@@ -92,7 +95,7 @@ def judge_documents(docs: DataFrame, min_documents: int = 20, max_host_share: fl
     base_failed = ((F.col("n_words") < MIN_WORDS)
                    | (100 * F.col("n_repeat_words") > MAX_REPEATED_PCT * F.col("n_words")))
     own_words = F.col("n_words") - F.col("boilerplate_words")
-    return (facts.drop("lines", "sketch", "host").join(removed, "row", "left").drop("row")
+    return (facts.drop("lines", "low", "high", "host").join(removed, "row", "left").drop("row")
             .fillna(0, "boilerplate_words").withColumn("base_failed", base_failed)
             .withColumn("kept", ~F.col("base_failed") & (own_words >= min_own_share * F.col("n_words"))))
 
