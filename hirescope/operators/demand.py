@@ -16,9 +16,6 @@ from hirescope.functions.text import market
 
 DEMAND_MARKETS = ("gb", "us", "in")
 
-# Upper bound on distinct skill names pivoted into columns.
-MAX_SKILL_NAMES = 2000
-
 
 def skill_mentions(job_skills: DataFrame, skills: DataFrame, postings: DataFrame) -> DataFrame:
     """(job_id, skill_id, skill, country) for each distinct link whose job and skill exist."""
@@ -54,13 +51,9 @@ def country_skill_grid(mentions: DataFrame) -> DataFrame:
     return long.select("country", "skill", F.col("job_count").cast("bigint"))
 
 
-def distinct_skill_names(mentions: DataFrame, max_names: int = MAX_SKILL_NAMES) -> list[str]:
-    """Mentioned skill names in binary order; bounded by the skills dictionary."""
-    rows = (mentions.select("skill").distinct().orderBy("skill")
-            .limit(max_names + 1).collect())
-    if len(rows) > max_names:
-        raise ValueError(f"more than {max_names} distinct skill names")
-    return [r["skill"] for r in rows]
+def distinct_skill_names(mentions: DataFrame) -> list[str]:
+    """Mentioned skill names in binary order: at most the names of the skills dictionary."""
+    return [r["skill"] for r in mentions.select("skill").distinct().orderBy("skill").collect()]
 
 
 def rank_within(counts: DataFrame, group: str, k: int, count_col: str = "job_count",
@@ -146,55 +139,36 @@ def popular_skills(mentions: DataFrame, min_postings: int = 10) -> DataFrame:
             .filter(F.col("job_count") >= min_postings))
 
 
-def skill_correlation(mentions: DataFrame, min_postings: int = 10,
-                      max_skills: int = MAX_SKILL_NAMES) -> DataFrame:
+def skill_correlation(mentions: DataFrame, min_postings: int = 10) -> DataFrame:
     """Pearson correlation of the 0/1 flags of every pair of popular skills.
 
     The population is every posting with at least one mention. Only counts
     are needed: corr = (N n_ab - n_a n_b) / sqrt(n_a (N - n_a) n_b (N - n_b)).
     Postings are first reduced to their set of popular skills and identical
-    sets are counted together (a hash aggregate with map-side combine); the
-    co-occurrence counts n_ab then come from one distributed vector sum of
-    each distinct set's outer product, so no per-posting pairs are emitted
-    and no pair grid is joined against the data.
+    sets are counted together; each distinct set then gives the pairs it
+    holds, with its count as weight. Pairs that never meet count as 0.
     """
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-    from pyspark.ml.stat import Summarizer
-
-    names = [r["skill"] for r in popular_skills(mentions, min_postings)
-             .select("skill").orderBy("skill").limit(max_skills + 1).collect()]
-    if len(names) > max_skills:
-        raise ValueError(f"more than {max_skills} popular skills")
-    schema = "skill_a string, skill_b string, corr double"
-    spark = mentions.sparkSession
-    if len(names) < 2:
-        return spark.createDataFrame([], schema)
-    p = len(names)
-    name_arr = F.array(*[F.lit(n) for n in names])
-    bit = F.array_position(name_arr, F.col("skill")).cast("int") - 1
-    per_posting = mentions.groupBy("job_id").agg(
-        F.sort_array(F.array_except(F.collect_set(bit), F.array(F.lit(-1)))).alias("bits"))
-    sets = per_posting.groupBy("bits").agg(F.count(F.lit(1)).alias("w"))
-    outer = F.transform(
-        F.sequence(F.lit(0), F.lit(p * p - 1)),
-        lambda k: F.when(F.array_contains("bits", (k / p).cast("int"))
-                         & F.array_contains("bits", k % p), F.col("w").cast("double"))
-        .otherwise(F.lit(0.0)))
-    gram = sets.select(array_to_vector(outer).alias("v"), F.col("w")).agg(
-        Summarizer.sum(F.col("v")).alias("g"), F.sum("w").alias("n_total"))
-    cells = gram.select(vector_to_array("g").alias("g"), F.col("n_total").cast("double").alias("N"))
-    pairs = cells.select("g", "N", F.posexplode("g").alias("k", "n_ab"))
-    a = (F.col("k") / p).cast("int")
-    b = (F.col("k") % p).cast("int")
-    n_a = F.element_at("g", a * (p + 1) + 1)
-    n_b = F.element_at("g", b * (p + 1) + 1)
-    N = F.col("N")
-    num = N * F.col("n_ab") - n_a * n_b
-    den = F.sqrt(n_a * (N - n_a) * n_b * (N - n_b))
-    return (pairs.filter(a < b)
-            .select(F.element_at(name_arr, a + 1).alias("skill_a"),
-                    F.element_at(name_arr, b + 1).alias("skill_b"),
-                    F.when(den > 0, num / den).alias("corr")))
+    counts = popular_skills(mentions, min_postings).select("skill", "job_count").orderBy("skill").collect()
+    total = mentions.select("job_id").distinct().agg(F.count(F.lit(1))).first()[0]
+    names = F.array(*[F.lit(r["skill"]) for r in counts]).cast("array<string>")
+    sizes = F.array(*[F.struct(F.lit(r["skill"]).alias("skill"), F.lit(float(r["job_count"])).alias("n")) for r in counts])
+    popular = F.array_intersect(names, F.collect_set("skill"))
+    sets = (mentions.groupBy("job_id").agg(popular.alias("held")).where(F.size("held") > 1)
+            .groupBy("held").agg(F.count(F.lit(1)).alias("w")))
+    met = (sets.select("w", "held", F.posexplode("held").alias("i", "skill_a"))
+           .select("w", "skill_a", F.explode(F.slice("held", F.col("i") + 2, F.size("held"))).alias("skill_b"))
+           .groupBy("skill_a", "skill_b").agg(F.sum("w").cast("double").alias("n_ab")))
+    if len(counts) < 2:
+        return met.select("skill_a", "skill_b", F.lit(None).cast("double").alias("corr")).limit(0)
+    grid = (mentions.sparkSession.range(1).select(F.posexplode(sizes).alias("i", "a"))
+            .select("a", F.explode(F.slice(sizes, F.col("i") + 2, len(counts))).alias("b"))
+            .select(F.col("a.skill").alias("skill_a"), F.col("b.skill").alias("skill_b"),
+                    F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b")))
+    every, n_a, n_b = F.lit(float(total)), F.col("n_a"), F.col("n_b")
+    spread = F.sqrt(n_a * (every - n_a) * n_b * (every - n_b))
+    covered = every * F.coalesce("n_ab", F.lit(0.0)) - n_a * n_b
+    return (grid.join(met, ["skill_a", "skill_b"], "left")
+            .select("skill_a", "skill_b", F.when(spread > 0, covered / spread).alias("corr")))
 
 
 def high_value_skills(job_skills: DataFrame, skills: DataFrame, postings: DataFrame,

@@ -19,10 +19,6 @@ from hirescope.operators.demand import skill_sets
 MODEL_MARKETS = ("gb", "us")
 COUNTRY_FLAGS = ("country_gb", "country_us")
 
-# Upper bound on vocabulary size; the vocabulary is model metadata shipped
-# to the driver and into expressions, so it must stay dictionary-sized.
-MAX_VOCABULARY = 2000
-
 
 def feature_vocabulary(mentions: DataFrame) -> DataFrame:
     """(position, name): mentioned skills in binary order, then the country flags.
@@ -40,14 +36,6 @@ def feature_vocabulary(mentions: DataFrame) -> DataFrame:
     return ranked.unionByName(tail)
 
 
-def vocabulary_names(vocabulary: DataFrame, max_size: int = MAX_VOCABULARY) -> list[str]:
-    """The ordered feature names, refused when larger than ``max_size``."""
-    rows = vocabulary.orderBy("position").limit(max_size + 1).collect()
-    if len(rows) > max_size:
-        raise ValueError(f"feature vocabulary exceeds {max_size} names")
-    return [r["name"] for r in rows]
-
-
 def skill_names_of(vocabulary: list[str]) -> list[str]:
     return [v for v in vocabulary if v not in COUNTRY_FLAGS]
 

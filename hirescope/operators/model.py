@@ -103,21 +103,12 @@ def fit(train: DataFrame, params: dict | None = None, seed: int = SEED) -> GBTRe
 
 
 def sized_for_fitting(train: DataFrame) -> DataFrame:
-    """Match the training set's partitions to its size (at most one per core).
+    """One partition per ``ROWS_PER_FIT_PARTITION`` training rows.
 
-    Small training sets collapse to one partition, large ones keep (or get)
-    one partition per ``ROWS_PER_FIT_PARTITION`` rows up to the cluster's
-    default parallelism.
+    Row subsamples are drawn per partition, so the count follows from the rows
+    alone and not from the machines.
     """
-    rows = train.count()
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    target = max(1, min(cores, -(-rows // ROWS_PER_FIT_PARTITION)))
-    current = train.rdd.getNumPartitions()
-    if target < current:
-        return train.coalesce(target)
-    if target > current:
-        return train.repartition(target)
-    return train
+    return train.repartition(max(1, -(-train.count() // ROWS_PER_FIT_PARTITION)))
 
 
 def regression_metrics(scored: DataFrame, label: str = LABEL, prediction: str = PREDICTION) -> DataFrame:

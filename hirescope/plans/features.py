@@ -17,7 +17,7 @@ def vocabulary_of(spark: SparkSession, tables_dir: str) -> list[str]:
     The same list as ``feature_vocabulary``, fetched with one pass over the
     mentions: sorted distinct skill names, then the country flags.
     """
-    names = distinct_skill_names(mentions_of(spark, tables_dir), features.MAX_VOCABULARY)
+    names = distinct_skill_names(mentions_of(spark, tables_dir))
     return names + list(features.COUNTRY_FLAGS)
 
 

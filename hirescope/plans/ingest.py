@@ -29,26 +29,40 @@ def rejected_result_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_pages(spark: SparkSession, pages: DataFrame, stored_postings: DataFrame,
                postings_root: str, rejects_root: str) -> DataFrame:
-    """Append the pages' records to the postings table and quarantine bad pages.
+    """Append the records of pages not loaded before, quarantine bad pages, and return all loaded rows.
 
-    Each load is written once to its own folder named by the id base it
-    numbers from; repeating a load over the same stored table returns the
-    rows already committed instead of appending them twice.
+    A load first fixes its set of pages, then writes their rows, numbered
+    above every stored and loaded id. A load that broke off is finished by the
+    next call, so no page is lost or loaded twice.
     """
-    base = stored_postings.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    folder = f"base_id={int(base)}"
-    out = f"{postings_root}/{folder}"
-    if not sinks.is_committed(spark, out):
-        # Numbering reads the records twice (page counts, then rows); keeping
-        # the parsed records avoids parsing every page body twice.
-        records = page_records(pages).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            rows = postings_from_records(records, F.lit(int(base)).cast("bigint")).select(*POSTING_COLUMNS)
-            sinks.write_once(rows, out)
-        finally:
-            records.unpersist()
-    sinks.write_once(rejected_pages(pages), f"{rejects_root}/{folder}")
-    return spark.read.parquet(out)
+    def plan(k: int) -> str:
+        return f"{postings_root}/_pages/load={k}"
+
+    loads = 0
+    while sinks.is_committed(spark, plan(loads)):
+        loads += 1
+    known = spark.read.parquet(*[plan(k) for k in range(loads)]) if loads else None
+    fresh = pages if known is None else pages.join(known, "page_id", "left_anti")
+    if known is None or not fresh.isEmpty():
+        sinks.write_once(fresh.select("page_id").distinct(), plan(loads))
+        loads += 1
+    outputs = [f"{postings_root}/load={k}" for k in range(loads)]
+    highest = stored_postings.agg(F.max("id")).first()[0] or 0
+    for k, out in enumerate(outputs):
+        chosen = pages.join(spark.read.parquet(plan(k)), "page_id", "left_semi")
+        if not sinks.is_committed(spark, out):
+            earlier = spark.read.parquet(*outputs[:k]).agg(F.max("id")).first()[0] if k else None
+            # Numbering reads the records twice (page counts, then rows); keeping
+            # the parsed records avoids parsing every page body twice.
+            records = page_records(chosen).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                base = F.lit(int(max(highest, earlier or 0))).cast("bigint")
+                sinks.write_once(postings_from_records(records, base).select(*POSTING_COLUMNS), out)
+            finally:
+                records.unpersist()
+        if not sinks.is_committed(spark, f"{rejects_root}/load={k}"):
+            sinks.write_once(rejected_pages(chosen), f"{rejects_root}/load={k}")
+    return spark.read.parquet(*outputs)
 
 
 def ingest_result_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

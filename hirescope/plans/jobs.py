@@ -17,7 +17,6 @@ from hirescope.functions.skills import load_dictionary
 from hirescope.operators import drift, features, model, postings, runs
 from hirescope.operators.parallelism import spread_rows
 from hirescope.plans.demand import mentions_of
-from hirescope.plans.features import vocabulary_of
 from hirescope.plans.model import (MODEL_TYPE, RETRAIN_MODEL_TYPE, export_matrix, fit_tuned,
                                    model_dir)
 from hirescope.session import output_path
@@ -116,10 +115,9 @@ def train_salary_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_model(spark: SparkSession, tables_dir: str) -> model.SavedModel:
-    """The saved salary model when its vocabulary is current, otherwise a freshly trained one."""
-    vocabulary = vocabulary_of(spark, tables_dir)
+    """The saved salary model; one is trained only where none was saved."""
     saved = model.load_model(spark, model_dir(spark, tables_dir))
-    if saved is None or saved.vocabulary != vocabulary:
+    if saved is None:
         train_salary_model(spark, tables_dir)
         saved = model.load_model(spark, model_dir(spark, tables_dir))
     return saved

@@ -7,6 +7,7 @@ from the running session so that a cluster can point them at shared storage.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -99,5 +100,10 @@ def dataset_tag(tables_dir: str) -> str:
 
 
 def output_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
-    """Location of an output table derived from the dataset in ``tables_dir``."""
-    return os.path.join(warehouse_dir(spark), dataset_tag(tables_dir), *parts)
+    """Location of an output table derived from the dataset in ``tables_dir``.
+
+    Datasets are told apart by their full path, so two folders of one name
+    share nothing.
+    """
+    place = hashlib.sha256(os.path.normpath(tables_dir).encode()).hexdigest()[:12]
+    return os.path.join(warehouse_dir(spark), place, dataset_tag(tables_dir), *parts)

@@ -23,8 +23,11 @@ JSON_OBJECT = r"^\s*\{"
 
 def _parsed(pages: DataFrame) -> DataFrame:
     body = F.col("body")
-    v = F.try_parse_json(body)
-    is_object = v.isNotNull() & body.rlike(JSON_OBJECT)
+    # Read as the only element of an array: the parser would ignore text after a bare object.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    v = F.try_variant_get(wrapped, "$[0]", "variant")
+    is_object = (v.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+                 & body.rlike(JSON_OBJECT))
     results = F.try_variant_get(v, "$.results", "array<variant>")
     return pages.select("*", F.when(is_object, v).alias("_v"), is_object.alias("_object"),
                         F.when(is_object, results).alias("_results"))

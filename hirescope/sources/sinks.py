@@ -86,14 +86,27 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` unless a committed write is already there; read it back.
 
     For outputs keyed by their input (one page load, one stream batch): a
-    repeat returns the committed rows instead of writing them twice.
+    repeat returns the committed rows instead of writing them twice. Each
+    attempt has a folder of its own that readers skip and takes its place by a
+    rename once complete; what an interrupted write left there is set aside.
     """
     spark = df.sparkSession
     if not is_committed(spark, path):
-        df.write.mode("append").parquet(path)
+        parent, name = os.path.split(path.rstrip("/"))
+        attempt = f"{parent}/_attempts/{uuid.uuid4().hex}"
+        df.write.parquet(attempt)
+        if path_exists(spark, path):
+            _rename(spark, path, f"{parent}/_attempts/unfinished-{uuid.uuid4().hex}-{name}")
+        _rename(spark, attempt, path)
     return spark.read.parquet(path)
 
 
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, source_path = _fs_path(spark, source)
+    if not fs.rename(source_path, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 

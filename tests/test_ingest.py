@@ -1,10 +1,15 @@
 """Batch page ingestion against an independent SQL formulation, and its rerun safety."""
 
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirescope.plans import ingest
 from hirescope.plans.sql import reference_sql
+from hirescope.sources.pages import rejected_pages
+from hirescope.sources.sinks import write_once
+from hirescope.sources.tables import Tables
 from tests.oracle import assert_same_rows
 
 # Every column the load writes except load time and the record's JSON text,
@@ -43,3 +48,33 @@ def test_rejects_match_reference(spark, request, dataset):
                      reference_sql("rejected_result_pages"))
     assert_same_rows(ingest.flatten_result_pages(spark, tables_dir), tables_dir,
                      reference_sql("flatten_result_pages"))
+
+
+def test_later_pages_are_added_and_repeats_are_not(spark, sf001, tmp_path):
+    tables = Tables(spark, sf001)
+    pages, stored = tables.result_pages, tables.job_postings
+    middle = pages.agg(F.expr("percentile_approx(page_id, 0.5)")).first()[0]
+
+    def load(part, name):
+        rows = ingest.load_pages(spark, part, stored, f"{tmp_path}/{name}/postings", f"{tmp_path}/{name}/rejects")
+        return sorted(tuple(r) for r in rows.select("page_id", "pos", "id").collect())
+
+    first = load(pages.where(F.col("page_id") <= middle), "parts")
+    both = load(pages, "parts")
+    assert first == both[:len(first)] and both == load(pages, "whole") == load(pages, "parts")
+
+
+def test_text_after_the_object_makes_a_page_unreadable(spark):
+    bodies = ['{"results": []}', '{"results": []} tail', '{"results": []}{}', " {}"]
+    pages = spark.createDataFrame([(i, "gb", None, b) for i, b in enumerate(bodies)],
+                                  "page_id long, country string, fetched_at timestamp, body string")
+    reasons = {r["page_id"]: r["reason"] for r in rejected_pages(pages).collect()}
+    assert reasons == {1: "unparseable", 2: "unparseable", 3: "no_results"}
+
+
+def test_a_half_finished_write_leaves_no_duplicates(spark, tmp_path):
+    path = f"{tmp_path}/table/load=0"
+    spark.range(10).write.parquet(path)
+    os.rename(f"{path}/_SUCCESS", f"{tmp_path}/moved")
+    assert write_once(spark.range(10), path).count() == 10
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 10

@@ -20,3 +20,8 @@ def test_checkpoint_folder_is_read_from_the_session(spark):
 
 def test_dataset_tag_is_folder_safe():
     assert dataset_tag("/x/y/sf 0.1 (copy)/") == "sf_0.1__copy_"
+
+
+def test_folders_of_one_name_share_no_outputs(spark):
+    assert output_path(spark, "/a/tables", "x") != output_path(spark, "/b/tables", "x")
+    assert output_path(spark, "/a/tables/", "x") == output_path(spark, "/a/tables", "x")
