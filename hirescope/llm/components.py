@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hirescope.llm.storage import written
@@ -18,11 +18,11 @@ def _pointed(near: DataFrame, least: Column, keep: Column) -> DataFrame:
     return linked.unionByName(smallest.select("node", F.col("least").alias("other"))).where("node <> other").distinct()
 
 
-def _contracted(links: DataFrame) -> DataFrame:
+def _contracted(links: DataFrame, per_task: int = 100_000) -> DataFrame:
     """Replace the links that one task reads by stars around the smallest node of each part they connect.
 
-    Batches bound what a task holds, so this only shortens the paths; it needn't
-    find whole components.
+    Tasks read about ``per_task`` links, however many there are, so this only
+    shortens the paths; it needn't find whole components.
     """
 
     def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -46,7 +46,12 @@ def _contracted(links: DataFrame) -> DataFrame:
                 root.clear()
         yield stars()
 
-    return links.mapInPandas(contract, "node long, other long")
+    return links.coalesce(links.count() // per_task + 1).mapInPandas(contract, "node long, other long")
+
+
+def _state(links: DataFrame) -> Row:
+    """Equal for equal links."""
+    return links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "other"))).first()
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -59,12 +64,13 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """
     links = (edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other"))
              .where("node <> other").distinct())
-    links, state = written(_contracted(written(links, "links")), "links"), None
+    links = written(_contracted(written(links, "links")), "links")
+    state = _state(links)
     while True:
         both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
         larger = _pointed(both, F.least("node", "least"), F.col("other") > F.col("node"))
         links = written(_pointed(larger, F.col("least"), F.lit(True)), "links")
-        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "other"))).first()
+        now = _state(links)
         if now == state:
             return links.withColumnRenamed("other", "component").unionByName(
                 links.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct())
