@@ -29,11 +29,11 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(SPACED_WORD)).cast("long")
 
 
-def _queued(docs: DataFrame, text: str, source: str, doc_id: str, seed: int) -> DataFrame:
+def _queued(docs: DataFrame, text: str, source: str, doc_id: str, seed: int, columns: Sequence[str]) -> DataFrame:
     """Each row as a struct with its source, size and place in the shuffled order."""
     size = word_count(F.col(text))
     return docs.select(
-        F.struct("*").alias("row"), F.col(source).isNull().alias("unnamed"),
+        F.struct(*columns).alias("row"), F.col(source).isNull().alias("unnamed"),
         F.coalesce(F.col(source), F.lit("")).alias("name"), size.alias("size"),
         F.xxhash64(F.lit(seed), F.col(doc_id), size).alias("key"))
 
@@ -67,18 +67,19 @@ def source_targets(totals: DataFrame, weights: Sequence[float], max_passes: int)
 
 
 def schedule(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_passes: int = 3, seed: int = 17,
-             text: str = "text", source: str = "source", doc_id: str = "doc_id") -> DataFrame:
+             text: str = "text", source: str = "source", doc_id: str = "doc_id",
+             columns: Sequence[str] = ("*",)) -> DataFrame:
     """Every row of ``docs`` with the passes in which the mix takes it.
 
-    Returns ``row`` (a struct of all columns of ``docs``, whatever their
-    names), ``size`` (words separated by ASCII white space; null text has
+    Returns ``row`` (a struct of the named ``columns`` of ``docs``, or of all;
+    a plan without texts needs no shuffle of them), ``size`` (words separated by ASCII white space; null text has
     none), ``source_size``, ``target`` and ``passes``: for each pass that takes
     the document its ``finish`` time and the words ``taken``. The document at
     which a source's target ends is taken in part, so every source meets its
     target to the word. Rows that repeat count and queue like any other; equal
     rows are interchangeable, so reruns agree. An empty table gives no rows.
     """
-    queued = _queued(docs, text, source, doc_id, seed)
+    queued = _queued(docs, text, source, doc_id, seed, columns)
     piece = F.shiftrightunsigned("key", 64 - RANGE_BITS).alias("piece")
     pieces = (queued.groupBy("unnamed", "name", piece).agg(F.sum("size").alias("piece_size")))
     by_source = W.partitionBy("unnamed", "name")

@@ -28,7 +28,7 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix takes that weighs its sources 5, 2, 1 in turn."""
-    planned = mixing.schedule(read(spark, tables_dir, "documents").select("doc_id", "text", "source"))
+    planned = mixing.schedule(read(spark, tables_dir, "documents"), columns=["doc_id"])
     taken = F.aggregate("passes.taken", F.lit(0).cast("long"), lambda total, words: total + words)
     return planned.select("row.doc_id", "size", "source_size", "target", taken.alias("taken"))
 
