@@ -201,6 +201,10 @@ def test_mix_meets_targets_and_repeats_itself(docs, rows, empty):
         assert abs(sum(sum(r["taken"]) for r in own) - target[source]) <= 1
         assert all(sum(r["taken"]) <= 3 * r["size"] for r in own)
     assert sorted(map(str, got)) == sorted(map(str, planned.collect()))
+    narrow = mixing.schedule(docs, columns=["doc_id"])
+    assert narrow.select("row.*").columns == ["doc_id"]
+    assert (sorted(str((r["row"]["doc_id"], r["size"], r["target"])) for r in narrow.collect())
+            == sorted(str((r["doc_id"], r["size"], r["target"])) for r in got))
     assert mixing.mixed(empty).count() == 0
     finish = [r["mix"]["finish"] for r in mixing.mixed(docs).collect()]
     assert finish == sorted(finish)
