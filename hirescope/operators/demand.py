@@ -196,16 +196,16 @@ def high_value_skills(job_skills: DataFrame, skills: DataFrame, postings: DataFr
 def company_skill_demand(tagged: DataFrame, k: int = 5, collation: str = "UNICODE_CI_AI") -> DataFrame:
     """Top ``k`` tagged skills per company (case and accent variants merged).
 
-    Both aggregations combine map-side, so a company holding a large share of
-    postings does not skew them; the ranking then works on per-company counts.
+    Exact spellings are counted first, which combines map-side, so a company
+    holding a large share of postings does not skew the merge and the ranking.
     """
     named = tagged.filter(F.col("company").isNotNull() & (F.col("company") != F.lit("")))
-    key = F.collate(F.col("company"), collation)
-    spelling = named.groupBy(key.alias("_company")).agg(
-        F.min(F.collate(F.col("company"), "UTF8_BINARY")).alias("company"))
-    counts = (named.select(key.alias("_company"), F.explode_outer("matched_skills").alias("skill"))
-              .filter(F.col("skill").isNotNull())
-              .groupBy("_company", "skill").agg(F.count(F.lit(1)).alias("job_count")))
+    exact = (named.select("company", F.explode_outer("matched_skills").alias("skill"))
+             .groupBy("company", "skill").agg(F.count(F.lit(1)).alias("n"))
+             .withColumn("_company", F.collate(F.col("company"), collation)))
+    spelling = exact.groupBy("_company").agg(F.min("company").alias("company"))
+    counts = (exact.filter(F.col("skill").isNotNull())
+              .groupBy("_company", "skill").agg(F.sum("n").alias("job_count")))
     ranked = rank_within(counts, "_company", k)
     return (ranked.join(spelling, "_company")
             .select("company", "rank", "skill", "job_count"))

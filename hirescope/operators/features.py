@@ -114,7 +114,9 @@ def encode_requests(requests: DataFrame, vocabulary: list[str]) -> DataFrame:
                             lambda s: F.lower(regex_trim(s)))
     requested = F.array_compact(requested)
     names = F.array(*[F.lit(v) for v in skill_names_of(vocabulary)]).cast("array<string>")
-    matched = F.filter(names, lambda v: F.array_contains(requested, F.lower(v)))
+    # The outer lambda holds the cleaned names, so they are cleaned once a request and not once a skill.
+    matched = F.transform(F.array(requested), lambda wanted: F.filter(
+        names, lambda v: F.array_contains(wanted, F.lower(v))))[0]
     error = F.when(~F.coalesce(code.isin(*MODEL_MARKETS), F.lit(False)), F.lit("unsupported country"))
     return requests.select("request_id", code.alias("country"), matched.alias("skills_matched"),
                            error.alias("error"))

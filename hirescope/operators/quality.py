@@ -83,9 +83,10 @@ def top_companies(postings: DataFrame, k: int = 10) -> DataFrame:
     The group is reported under its binary-smallest spelling.
     """
     named = postings.filter(F.col("company").isNotNull() & (F.col("company") != F.lit("")))
-    grouped = named.groupBy(F.collate(F.col("company"), COMPANY_COLLATION).alias("_company")).agg(
-        F.min(F.collate(F.col("company"), "UTF8_BINARY")).alias("company"),
-        F.count(F.lit(1)).alias("open_postings"))
+    # Exact spellings are counted by hash; only the few of them are merged under the collation.
+    spellings = named.groupBy("company").agg(F.count(F.lit(1)).alias("n"))
+    grouped = spellings.groupBy(F.collate(F.col("company"), COMPANY_COLLATION).alias("_company")).agg(
+        F.min("company").alias("company"), F.sum("n").alias("open_postings"))
     return (grouped.select("company", "open_postings")
             .orderBy(F.col("open_postings").desc(), F.col("company").asc())
             .limit(k))

@@ -51,15 +51,15 @@ def salary_histogram(salaried: DataFrame, bins: int = 40) -> DataFrame:
     Bin b covers [min + (b-1)w, min + bw); the last bin also holds the max.
     When min equals max every value falls in bin 1 and w is 0.
     """
-    values = long_measures(salaried)
     keys = ["country", "measure"]
+    values = long_measures(salaried).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("times"))
     ranges = values.groupBy(*keys).agg(F.min("value").alias("lo_all"), F.max("value").alias("hi_all"))
     width = (F.col("hi_all") - F.col("lo_all")) / F.lit(float(bins))
     binned = (values.join(ranges, keys)
               .withColumn("bin", F.when(F.col("hi_all") == F.col("lo_all"), F.lit(1)).otherwise(
                   F.least(F.floor((F.col("value") - F.col("lo_all")) / width).cast("int") + 1,
                           F.lit(bins))))
-              .groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("n")))
+              .groupBy(*keys, "bin").agg(F.sum("times").alias("n")))
     grid = (ranges.withColumn("w", width)
             .withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins)))))
     return (grid.join(binned, keys + ["bin"], "left")
@@ -105,21 +105,27 @@ OUTLIER_FACTOR = 10.0
 def salary_anomalies(salaried: DataFrame) -> DataFrame:
     """Per market: salaried rows and how many have inverted, equal, hourly-scale or outlying pay.
 
-    The market median is exact (bucketed ranks); it is attached to rows by a
-    join with the per-market summary, a few rows per market.
+    The market median is exact (bucketed ranks). Equal salaries of a market are
+    counted together before they are compared with it.
     """
     rows = salaried.select(F.col("market").alias("country"), "salary_min", "salary_max", "salary_usd")
     medians = exact_quantiles(rows, ["country"], "salary_usd", {"median_usd": 0.5})
-    with_median = join_null_safe(rows, medians, ["country"], "left")
+    counted = rows.groupBy("country", "salary_usd").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("salary_min") > F.col("salary_max")).alias("inverted"),
+        F.count_if(F.col("salary_min") == F.col("salary_max")).alias("equal"))
+    with_median = join_null_safe(counted, medians, ["country"], "left")
     ratio = F.try_divide(F.col("salary_usd"), F.col("median_usd"))
     outlier = (ratio > OUTLIER_FACTOR) | (ratio < 1 / OUTLIER_FACTOR)
+
+    def rows_where(condition):
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
     return with_median.groupBy("country").agg(
-        F.count(F.lit(1)).alias("salaried"),
+        F.sum("n").alias("salaried"),
         F.round(F.first("median_usd"), 2).alias("median_usd"),
-        F.count_if(F.col("salary_min") > F.col("salary_max")).alias("inverted_bounds"),
-        F.count_if(F.col("salary_min") == F.col("salary_max")).alias("equal_bounds"),
-        F.count_if(F.col("salary_usd") < HOURLY_SCALE_USD).alias("hourly_scale"),
-        F.count_if(F.coalesce(outlier, F.lit(False))).alias("outliers"))
+        F.sum("inverted").alias("inverted_bounds"), F.sum("equal").alias("equal_bounds"),
+        rows_where(F.col("salary_usd") < HOURLY_SCALE_USD).alias("hourly_scale"),
+        rows_where(outlier).alias("outliers"))
 
 
 # Seniority and level words removed from titles before grouping, so that
@@ -139,11 +145,10 @@ def market_salary_by_title(salaried_titles: DataFrame) -> DataFrame:
     """Per (market, normalised title): salaried postings and the exact median USD salary.
 
     ``salaried_titles`` holds market, title (normalised) and salary_usd of
-    unique salaried postings; the median uses the bucketed rank operator.
+    unique salaried postings. Groups are many and small, and equal salaries
+    are counted together before the shuffle, so the built-in exact percentile fits.
     """
     rows = salaried_titles.filter(F.col("market").isNotNull()).select(
         F.col("market").alias("country"), "title", "salary_usd")
-    counts = rows.groupBy("country", "title").agg(F.count(F.lit(1)).alias("postings"))
-    medians = exact_quantiles(rows, ["country", "title"], "salary_usd", {"median_usd": 0.5})
-    joined = join_null_safe(counts, medians, ["country", "title"], "left")
-    return joined.select("country", "title", "postings", F.round("median_usd", 2).alias("median_usd"))
+    return rows.groupBy("country", "title").agg(
+        F.count(F.lit(1)).alias("postings"), F.round(F.percentile("salary_usd", 0.5), 2).alias("median_usd"))

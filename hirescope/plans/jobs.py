@@ -19,9 +19,10 @@ from hirescope.operators.parallelism import spread_rows
 from hirescope.plans.demand import mentions_of
 from hirescope.plans.model import (MODEL_TYPE, RETRAIN_MODEL_TYPE, export_matrix, fit_tuned,
                                    model_dir)
-from hirescope.session import output_path
+from hirescope.session import checkpoint_dir, output_path
 from hirescope.sources import sinks
-from hirescope.sources.tables import DRIFT_REPORTS, Tables
+from hirescope.sources.published import newest_published, reads_published
+from hirescope.sources.tables import DRIFT_REPORTS, Tables, read_table
 
 UNIQUE_POSTING_COLUMNS = ["id", "country", "title_clean", "company_clean", "location", "salary_min",
                           "salary_max", "description_clean", "posted_date", "dedup_hash"]
@@ -51,10 +52,19 @@ def merge_skill_names(skills: DataFrame, skill_patterns: DataFrame) -> DataFrame
     return existing.unionByName(numbered)
 
 
+def known_skills(stored: DataFrame, published: DataFrame | None) -> DataFrame:
+    """Stored skills and those published before, so that an id once given stays with its name."""
+    if published is None:
+        return stored.select("id", "name")
+    earlier = published.join(stored, "name", "left_anti").join(stored, "id", "left_anti")
+    return stored.select("id", "name").unionByName(earlier.select("id", "name"))
+
+
 def upsert_skill_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Add the dictionary's unseen skill names to the skills table and write it."""
     t = Tables(spark, tables_dir)
-    merged = merge_skill_names(t.skills, t.skill_patterns)
+    known = known_skills(t.skills, newest_published(spark, tables_dir, "skills"))
+    merged = merge_skill_names(known, t.skill_patterns)
     return sinks.publish_table(merged, output_path(spark, tables_dir, "skills"))
 
 
@@ -74,13 +84,15 @@ def export_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the training matrix (one 0/1 column per feature) and its ordered vocabulary."""
     matrix, vocabulary = export_matrix(spark, tables_dir)
     run_dir = f"{output_path(spark, tables_dir, 'training_set')}/run={sinks.new_run_id()}"
-    wide = matrix.select("id", "country", "log_salary_usd", *features.flag_columns(vocabulary))
-    wide.write.mode("errorifexists").parquet(f"{run_dir}/matrix")
-    vocab = features.feature_vocabulary(mentions_of(spark, tables_dir))
-    vocab.coalesce(1).write.mode("errorifexists").parquet(f"{run_dir}/vocabulary")
+    # Posting texts are cleaned and deduplicated once; the wide form comes from what was written.
     matrix.write.mode("errorifexists").parquet(f"{run_dir}/long")
+    rows = spark.read.parquet(f"{run_dir}/long")
+    wide = rows.select("id", "country", "log_salary_usd", *features.flag_columns(vocabulary))
+    wide.write.mode("errorifexists").parquet(f"{run_dir}/matrix")
+    names = spark.createDataFrame([(i + 1, n) for i, n in enumerate(vocabulary)], "position int, name string")
+    names.coalesce(1).write.mode("errorifexists").parquet(f"{run_dir}/vocabulary")
     sinks.mark_complete(spark, run_dir)
-    return spark.read.parquet(f"{run_dir}/long")
+    return rows
 
 
 @dataclass
@@ -92,6 +104,9 @@ class TrainingResult:
 def _train_and_publish(spark: SparkSession, tables_dir: str, model_type: str,
                        trigger: str | None) -> TrainingResult:
     matrix, vocabulary = export_matrix(spark, tables_dir)
+    # Fitting, evaluation and the drift baseline share one pass over the posting texts.
+    checkpoint_dir(spark)
+    matrix = matrix.checkpoint()
     rows = model.with_features(features.split_train_test(matrix), vocabulary).persist()
     train, test = rows.filter(~F.col("is_test")), rows.filter(F.col("is_test"))
     fitted = fit_tuned(train)
@@ -101,7 +116,7 @@ def _train_and_publish(spark: SparkSession, tables_dir: str, model_type: str,
                             F.col("n").alias("test_rows"), "mae", "rmse", "r2", "raw_mae_usd").cache()
     result.count()
     model.save_model(fitted, vocabulary, model_dir(spark, tables_dir))
-    run = sinks.append_model_run(spark, result, Tables(spark, tables_dir).model_runs,
+    run = sinks.append_model_run(spark, result, read_table(spark, tables_dir, "model_runs"),
                                  output_path(spark, tables_dir, "model_runs"), model_type,
                                  model.TUNED_PARAMS, trigger)
     sinks.publish_table(matrix, output_path(spark, tables_dir, "drift_baseline"))
@@ -145,9 +160,23 @@ DRIFT_COLUMNS = ["reference_samples", "current_samples", "total_features", "feat
                  "feature_drift_pct", "drifted_columns", "target_drift", "alert_triggered"]
 
 
+def drift_baseline(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
+    """The rows to compare with, and their vocabulary.
+
+    Where the session reads published tables, these are the rows that the
+    saved model learned from; otherwise the unique postings as stored.
+    """
+    if reads_published(spark):
+        baseline = newest_published(spark, tables_dir, "drift_baseline")
+        saved = model.load_model(spark, model_dir(spark, tables_dir))
+        if baseline is not None and saved is not None:
+            return baseline, saved.vocabulary
+    return export_matrix(spark, tables_dir)
+
+
 def drift_report(spark: SparkSession, tables_dir: str, n: int = 500) -> DataFrame:
     """The drift summary of the newest ``n`` gb/us postings against the unique-posting baseline."""
-    baseline, vocabulary = export_matrix(spark, tables_dir)
+    baseline, vocabulary = drift_baseline(spark, tables_dir)
     t = Tables(spark, tables_dir)
     current = features.current_features(features.recent_postings(t.job_postings, n),
                                         mentions_of(spark, tables_dir), vocabulary)
@@ -165,27 +194,21 @@ def drift_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     summary = drift_report(spark, tables_dir).cache()
     if summary.count() == 0:
         return summary
-    sinks.append_drift_report(spark, summary, Tables(spark, tables_dir).drift_reports,
+    sinks.append_drift_report(spark, summary, read_table(spark, tables_dir, "drift_reports"),
                               output_path(spark, tables_dir, "drift_reports"),
                               output_path(spark, tables_dir, "drift_report_files"),
                               drift.ALERT_SHARE * 100)
     return summary
 
 
-def drift_alert(spark: SparkSession, tables_dir: str) -> bool:
-    """Run the drift check and say whether it raised an alert."""
-    rows = drift_check(spark, tables_dir).select("alert_triggered").collect()
-    return bool(rows and rows[0]["alert_triggered"])
-
-
 RETRAIN_SCHEMA = ("retrained boolean, trigger string, train_rows bigint, test_rows bigint, "
                   "mae double, rmse double, r2 double, raw_mae_usd double")
 
 
 def retrain_if_drifted(spark: SparkSession, tables_dir: str, force: bool = False) -> DataFrame:
     """Refit and replace the model when forced, when no report exists, or on an alert."""
-    t = Tables(spark, tables_dir)
-    reports = sinks.log_table(spark, t.drift_reports, output_path(spark, tables_dir, "drift_reports"),
+    stored = read_table(spark, tables_dir, "drift_reports")
+    reports = sinks.log_table(spark, stored, output_path(spark, tables_dir, "drift_reports"),
                               DRIFT_REPORTS)
     decision = runs.retrain_due(reports, force).first()
     if not decision["retrain"]:

@@ -109,7 +109,9 @@ def fit_tuned(train: DataFrame):
 def feature_importance(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
     """The ``k`` features the tuned model relies on most, by normalised importance."""
     rows, vocabulary = training_rows(spark, tables_dir)
-    fitted = fit_tuned(rows.filter(~F.col("is_test")))
+    train = rows.filter(~F.col("is_test")).persist()
+    fitted = fit_tuned(train)
+    train.unpersist()
     pairs = model.feature_importance(fitted, vocabulary, k)
     return spark.createDataFrame(pairs, "feature string, importance double")
 

@@ -177,16 +177,15 @@ def append_drift_report(spark: SparkSession, summary: DataFrame, base_reports: D
     return row
 
 
-def dataset_output(root: str, *parts: str) -> str:
-    return os.path.join(root, *parts)
-
-
-def load_training_set(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
-    """Read an exported training set: the keyed 0/1 matrix and its ordered feature names.
+def load_training_set(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]] | None:
+    """Read the newest complete export under ``root``: the keyed 0/1 matrix and its ordered feature names.
 
     Rows are matched by ``id``, never by position, because Spark files keep no
-    row order.
+    row order. None where nothing was exported.
     """
-    matrix = spark.read.parquet(f"{root}/matrix")
-    vocabulary = [r["name"] for r in spark.read.parquet(f"{root}/vocabulary").orderBy("position").collect()]
+    run_dir = latest_run(spark, root)
+    if run_dir is None:
+        return None
+    matrix = spark.read.parquet(f"{run_dir}/matrix")
+    vocabulary = [r["name"] for r in spark.read.parquet(f"{run_dir}/vocabulary").orderBy("position").collect()]
     return matrix, vocabulary

@@ -104,7 +104,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The stored tables of one dataset folder, read on demand."""
+    """The tables of one dataset folder, read on demand.
+
+    These are the stored ones, unless the session asks for what jobs published
+    (see ``hirescope.sources.published``).
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
@@ -113,7 +117,13 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.tables_dir, name)
+        # Published tables are found through the writers, which need the schemas above.
+        from hirescope.sources.published import current_table, reads_published
+
+        stored = read_table(self.spark, self.tables_dir, name)
+        if not reads_published(self.spark):
+            return stored
+        return current_table(self.spark, self.tables_dir, name, stored)
 
 
 def register_views(spark: SparkSession, tables_dir: str, names=None) -> list[str]:
