@@ -17,8 +17,11 @@ def vocabulary_of(spark: SparkSession, tables_dir: str) -> list[str]:
     The same list as ``feature_vocabulary``, fetched with one pass over the
     mentions: sorted distinct skill names, then the country flags.
     """
-    names = distinct_skill_names(mentions_of(spark, tables_dir))
-    return names + list(features.COUNTRY_FLAGS)
+    return vocabulary_in(mentions_of(spark, tables_dir))
+
+
+def vocabulary_in(mentions: DataFrame) -> list[str]:
+    return distinct_skill_names(mentions) + list(features.COUNTRY_FLAGS)
 
 
 def feature_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
