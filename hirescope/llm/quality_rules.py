@@ -6,10 +6,10 @@ more documents than the limit are taken out, and a document that is left with
 too little of its own is rejected.
 
 Copies of one document must not make its own lines look like boilerplate, so
-documents are told apart by the smallest and by the largest hash among their
-three-word runs, which copies and light edits share; the count that separates
-more documents holds, in case one of the two lies in the boilerplate. Documents with hardly any text but the same
-boilerplate look alike as well; it is recognised by the host's other documents.
+near copies count once. They are recognised by the text outside the lines that
+are being judged: the smallest hashes among its three-word runs, most of which
+copies and light edits share. Documents with the same boilerplate and little
+text of their own stay apart, as that little differs.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from hirescope.llm.text import SPACE, SPACED_WORD
 MIN_WORDS = 50
 MAX_REPEATED_PCT = 50
 SYMBOLS = "[#*$%&|<>]"
+# Run hashes that stand for a text.
+SKETCH = 8
 
 
 def row_key(docs: DataFrame, doc_id: str, text: str, source: str) -> Column:
@@ -30,8 +32,12 @@ def row_key(docs: DataFrame, doc_id: str, text: str, source: str) -> Column:
     return F.xxhash64(docs[doc_id], docs[text], docs[source])
 
 
+def smallest(hashes: Column) -> Column:
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH)
+
+
 def text_statistics(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """One narrow row per document: its statistics, sketches and hashed lines.
+    """One narrow row per document: its statistics and hashed lines, each with a sketch.
 
     ``n_repeat_words`` counts words covered by three-word runs that occur at
     least twice. Each run's hash carries its position in the low bits, so one
@@ -57,16 +63,36 @@ def text_statistics(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     covered = F.aggregate(F.transform("repeated", lambda p, i: F.least(
         F.lit(3).cast("long"), F.coalesce(F.get("repeated", i + 1) - p, F.lit(3).cast("long")))),
         F.lit(0).cast("long"), lambda total, x: total + x)
-    lines = F.transform(F.array_distinct("filled"), lambda line: F.struct(
-        F.xxhash64(F.regexp_replace(F.trim(F.lower(line)), SPACE, " ")).alias("line"),
-        F.regexp_count(line, F.lit(SPACED_WORD)).alias("words")))
+    line_words = F.transform(F.array_distinct("filled"), lambda line: F.split(
+        F.trim(F.regexp_replace(F.lower(line), SPACE, " ")), " "))
+    lines = F.transform("line_words", lambda ws: F.struct(
+        F.xxhash64(ws).alias("line"), F.size(ws).alias("words"),
+        smallest(F.transform(F.slice(ws, 1, F.greatest(F.size(ws) - 2, F.lit(1))), lambda w, i: F.xxhash64(
+            w, F.get(ws, i + 1), F.get(ws, i + 2)))).alias("sketch")))
     return (read.withColumn("n_words", n.cast("long")).withColumn("room", room).withColumn("runs", runs)
-            .withColumn("low", F.coalesce(F.array_min("runs"), F.col("key")))
-            .withColumn("high", F.coalesce(F.array_max("runs"), F.col("key")))
-            .withColumn("placed", placed).drop("runs", "words").withColumn("repeated", repeated).drop("placed")
+            .withColumn("line_words", line_words).withColumn("placed", placed).drop("runs", "words").withColumn("repeated", repeated).drop("placed")
             .select("doc_id", "host", "key", "n_words", "word_chars", "n_symbols",
                     (F.size("filled") - F.size(F.array_distinct("filled"))).cast("long").alias("n_dup_lines"),
-                    covered.alias("n_repeat_words"), "low", "high", lines.alias("lines")))
+                    covered.alias("n_repeat_words"), lines.alias("lines")))
+
+
+def on_host_line(left: str, right: str) -> Column:
+    """Join condition for lines of the same host; a missing host equals itself."""
+    return (F.col(f"{left}.line") == F.col(f"{right}.line")) & F.col(f"{left}.host").eqNullSafe(F.col(f"{right}.host"))
+
+
+def near_copies(held: DataFrame) -> DataFrame:
+    """For each row the ``original`` that it shares most of its sketch with: the first such row, or itself.
+
+    Text that only varies shared lines has no original of its own and gets -1.
+    """
+    runs = held.select("host", "row", F.explode("own").alias("run"))
+    known = held.select("host", F.explode(F.flatten("shared.sketch")).alias("run")).distinct()
+    first = (runs.unionByName(known.withColumn("row", F.lit(-1).cast("long"))).groupBy("host", "run")
+             .agg(F.min("row").alias("first"), F.count("*").alias("times")).where("times > 1"))
+    return (runs.alias("r").join(first.alias("f"), (F.col("r.run") == F.col("f.run"))
+                                 & F.col("r.host").eqNullSafe(F.col("f.host")), "left")
+            .groupBy("row").agg(F.mode(F.coalesce("first", "row"), True).alias("original")))
 
 
 def judge_documents(docs: DataFrame, min_documents: int = 20, max_host_share: float = 0.01,
@@ -83,19 +109,29 @@ def judge_documents(docs: DataFrame, min_documents: int = 20, max_host_share: fl
     has no words and fails; a missing host is a host of its own.
     """
     facts = written(text_statistics(docs, **columns).withColumn("row", F.monotonically_increasing_id()), "text-facts")
-    lines = facts.select("row", "host", "low", "high", F.inline("lines"))
+    lines = facts.select("row", "host", F.xxhash64("lines.line").alias("content"), F.inline("lines"))
     hosts = facts.groupBy("host").agg(F.count("*").alias("documents"))
-    apart = F.greatest(F.count_distinct("low"), F.count_distinct("high"))
-    shared = lines.groupBy("host", "line").agg(apart.alias("holders")).where(F.col("holders") > min_documents)
-    frequent = (shared.alias("s").join(hosts.alias("h"), F.col("s.host").eqNullSafe(F.col("h.host")))
-                .where(F.col("holders") > F.col("documents") * max_host_share).select("s.host", "line"))
-    removed = (lines.alias("l").join(frequent.alias("f"), (F.col("l.line") == F.col("f.line"))
-                                     & F.col("l.host").eqNullSafe(F.col("f.host")), "left_semi")
+    repeated = written(lines.groupBy("host", "line").agg(F.count_distinct("content").alias("texts"))
+                       .where(F.col("texts") > min_documents), "repeated-lines")
+    is_shared = F.col("s.line").isNotNull()
+    held = (lines.alias("l").join(joinable(repeated, 32).alias("s"), on_host_line("l", "s"), "left")
+            .groupBy("row", "l.host", "content").agg(
+                F.collect_list(F.when(is_shared, F.struct("l.line", "words", "sketch"))).alias("shared"),
+                smallest(F.flatten(F.collect_list(F.when(~is_shared, F.col("sketch"))))).alias("own"))
+            .where(F.size("shared") > 0)
+            .select("row", "host", "shared", F.when(F.size("own") > 0, F.col("own")).otherwise(F.array("content")).alias("own")))
+    held = written(held, "shared-lines")
+    placed = held.select("row", "host", F.inline("shared")).drop("sketch")
+    holders = (placed.join(near_copies(held), "row").groupBy("host", "line")
+               .agg(F.count_distinct("original").alias("holders")).where(F.col("holders") > min_documents))
+    frequent = written(holders.alias("s").join(hosts.alias("h"), F.col("s.host").eqNullSafe(F.col("h.host")))
+                       .where(F.col("holders") > F.col("documents") * max_host_share).select("s.host", "line"), "boilerplate")
+    removed = (placed.alias("l").join(joinable(frequent, 24).alias("f"), on_host_line("l", "f"), "left_semi")
                .groupBy("row").agg(F.sum("words").alias("boilerplate_words")))
     base_failed = ((F.col("n_words") < MIN_WORDS)
                    | (100 * F.col("n_repeat_words") > MAX_REPEATED_PCT * F.col("n_words")))
     own_words = F.col("n_words") - F.col("boilerplate_words")
-    return (facts.drop("lines", "low", "high", "host").join(removed, "row", "left").drop("row")
+    return (facts.drop("lines", "host").join(removed, "row", "left").drop("row")
             .fillna(0, "boilerplate_words").withColumn("base_failed", base_failed)
             .withColumn("kept", ~F.col("base_failed") & (own_words >= min_own_share * F.col("n_words"))))
 

@@ -110,6 +110,23 @@ def test_boilerplate_depletes_only_documents_without_own_text(spark):
     assert kept == {i for i, *_ in own + copies}
 
 
+def test_template_pages_count_apart_and_near_copies_once(spark):
+    rng = random.Random(7)
+    menu = "\n".join(prose(rng, 40, 5000) for _ in range(10))
+    pages = [(i, menu + "\n" + prose(rng, 20, 5000), "templates") for i in range(150)]
+    article = [prose(rng, 30, 5000).split() for _ in range(40)]
+    copies = []
+    for i in range(80):
+        lines = [list(line) for line in article]
+        for _ in range(3):
+            rng.choice(lines)[rng.randrange(30)] = f"edit{rng.random()}"
+        copies.append((1000 + i, "\n".join(map(" ".join, lines)), "articles"))
+    table = spark.createDataFrame(pages + copies, "doc_id long, text string, source string")
+    judged = {r["doc_id"]: r for r in quality_rules.judge_documents(table).collect()}
+    assert {judged[i]["boilerplate_words"] for i, *_ in pages} == {400}
+    assert {i for i, r in judged.items() if r["kept"]} == {i for i, *_ in copies}
+
+
 @pytest.mark.parametrize("rule", [near_duplicates.Similarity(4, 85), near_duplicates.Similarity()])
 def test_near_duplicate_classes_match_brute_force(spark, docs, rows, empty, rule):
     rng = random.Random(11)
