@@ -23,6 +23,8 @@ from hirescope.llm.text import SPACE, SPACED_WORD
 MIN_WORDS = 50
 MAX_REPEATED_PCT = 50
 SYMBOLS = "[#*$%&|<>]"
+# Lines of fewer words recur by chance.
+SEVERAL_WORDS = 4
 # Run hashes that stand for a text.
 SKETCH = 8
 
@@ -100,8 +102,9 @@ def judge_documents(docs: DataFrame, min_documents: int = 20, max_host_share: fl
     """Statistics and verdict for every row of ``docs``.
 
     A line is boilerplate when more than ``min_documents`` different documents
-    of its host hold it, and more than the share ``max_host_share`` of the
-    host's documents. A document is depleted when less than ``min_own_share``
+    of its host hold it. One of fewer than four words must also stand in more
+    than the share ``max_host_share`` of the host's different texts, since such
+    lines recur by chance. A document is depleted when less than ``min_own_share``
     of its words stand in other lines. Returns ``doc_id``, ``key``,
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``boilerplate_words``, ``base_failed`` (under 50 words,
@@ -109,10 +112,14 @@ def judge_documents(docs: DataFrame, min_documents: int = 20, max_host_share: fl
     has no words and fails; a missing host is a host of its own.
     """
     facts = written(text_statistics(docs, **columns).withColumn("row", F.monotonically_increasing_id()), "text-facts")
-    lines = facts.select("row", "host", F.xxhash64("lines.line").alias("content"), F.inline("lines"))
-    hosts = facts.groupBy("host").agg(F.count("*").alias("documents"))
-    repeated = written(lines.groupBy("host", "line").agg(F.count_distinct("content").alias("texts"))
-                       .where(F.col("texts") > min_documents), "repeated-lines")
+    content = F.xxhash64("lines.line").alias("content")
+    lines = facts.select("row", "host", content, F.inline("lines"))
+    hosts = facts.select("host", content).groupBy("host").agg(F.count_distinct("content").alias("host_texts"))
+    often = (lines.groupBy("host", "line").agg(F.count_distinct("content").alias("texts"), F.min("words").alias("words"))
+             .where(F.col("texts") > min_documents))
+    repeated = written(often.alias("s").join(hosts.alias("h"), F.col("s.host").eqNullSafe(F.col("h.host")))
+                       .where((F.col("words") >= SEVERAL_WORDS) | (F.col("texts") > F.col("host_texts") * max_host_share))
+                       .select("s.host", "line"), "repeated-lines")
     is_shared = F.col("s.line").isNotNull()
     held = (lines.alias("l").join(joinable(repeated, 32).alias("s"), on_host_line("l", "s"), "left")
             .groupBy("row", "l.host", "content").agg(
@@ -122,10 +129,9 @@ def judge_documents(docs: DataFrame, min_documents: int = 20, max_host_share: fl
             .select("row", "host", "shared", F.when(F.size("own") > 0, F.col("own")).otherwise(F.array("content")).alias("own")))
     held = written(held, "shared-lines")
     placed = held.select("row", "host", F.inline("shared")).drop("sketch")
-    holders = (placed.join(near_copies(held), "row").groupBy("host", "line")
-               .agg(F.count_distinct("original").alias("holders")).where(F.col("holders") > min_documents))
-    frequent = written(holders.alias("s").join(hosts.alias("h"), F.col("s.host").eqNullSafe(F.col("h.host")))
-                       .where(F.col("holders") > F.col("documents") * max_host_share).select("s.host", "line"), "boilerplate")
+    frequent = written(placed.join(near_copies(held), "row").groupBy("host", "line")
+                       .agg(F.count_distinct("original").alias("holders")).where(F.col("holders") > min_documents)
+                       .select("host", "line"), "boilerplate")
     removed = (placed.alias("l").join(joinable(frequent, 24).alias("f"), on_host_line("l", "f"), "left_semi")
                .groupBy("row").agg(F.sum("words").alias("boilerplate_words")))
     base_failed = ((F.col("n_words") < MIN_WORDS)

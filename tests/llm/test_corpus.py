@@ -127,6 +127,17 @@ def test_template_pages_count_apart_and_near_copies_once(spark):
     assert {i for i, r in judged.items() if r["kept"]} == {i for i, *_ in copies}
 
 
+def test_boilerplate_limit_does_not_grow_with_the_host(spark):
+    rng = random.Random(9)
+    menu = prose(rng, 100, 5000)
+    pages = [(i, menu + f"\nonly{i} this{i}", "h") for i in range(30)]
+    others = [(100 + i, prose(rng, 60, 5000) + ("\nRead more" if i < 30 else ""), "h") for i in range(3200)]
+    table = spark.createDataFrame(pages + others, "doc_id long, text string, source string")
+    judged = quality_rules.judge_documents(table)
+    assert {r["doc_id"] for r in judged.where("not kept").collect()} == {i for i, *_ in pages}
+    assert judged.where("boilerplate_words > 0 and doc_id >= 100").count() == 0
+
+
 @pytest.mark.parametrize("rule", [near_duplicates.Similarity(4, 85), near_duplicates.Similarity()])
 def test_near_duplicate_classes_match_brute_force(spark, docs, rows, empty, rule):
     rng = random.Random(11)
