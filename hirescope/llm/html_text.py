@@ -4,8 +4,8 @@ Menus, adverts, forms and the like are cut off first, by element and by the
 words in their class, id and role. Each remaining paragraph then earns points
 for its length and its commas, less the share of its text that is links, and
 passes them to its ancestors, in full to the nearest. The element with the most
-points is the main container; it is kept with those siblings that hold text
-rather than links. Text keeps the order of the page.
+points is the main container; it is kept with everything beside it that holds
+text rather than links, however short. Text keeps the order of the page.
 """
 
 from __future__ import annotations
@@ -39,7 +39,8 @@ FRAME = {"html", "body", "article", "main"}
 SELF_CLOSING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                 "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"ul", "ol", "dl", "table", "article", "body", "div", "section", "main"}
-SIBLING_SHARE = 0.2
+# From this share of linked text on, an element beside the main container is a list of links.
+MOST_LINKED = 0.3
 
 
 class Element:
@@ -152,16 +153,24 @@ def main_text(html: str | None) -> str:
     e = best
     while e is not None:
         best, e = (e if e.tag in ARTICLE else best), e.parent
-    kept = []
+    around, e = set(), best
+    while e is not None:
+        around.add(e)
+        e = e.parent
+    # Each block belongs to the container or to the largest element beside it.
+    beside, sizes = [], {}
     for holder, text, linked in page.blocks:
-        e, below = holder, None
-        while e is not None and e is not best and e is not best.parent:
-            e, below = e.parent, e
-        sibling = e is not None and e is not best and (
-            below is None or below.tag in ("p", "h1", "h2", "h3") and linked < 0.3
-            or below.points >= SIBLING_SHARE * best.points and linked < 0.3)
-        if e is best or sibling and best.tag not in ARTICLE:
-            kept.append(text)
+        e = holder
+        while e not in around and e.parent not in around:
+            e = e.parent
+        inside = e is best or e.parent is best
+        part = best if inside else e if e not in around else (e, len(beside))
+        beside.append(part)
+        size = sizes.setdefault(part, [0.0, 0])
+        size[0] += linked * len(text)
+        size[1] += len(text)
+    kept = [text for part, (_, text, _) in zip(beside, page.blocks, strict=True) if part is best
+            or best.tag not in ARTICLE and sizes[part][0] < MOST_LINKED * sizes[part][1]]
     return " ".join(kept)
 
 

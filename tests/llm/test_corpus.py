@@ -243,6 +243,10 @@ def test_mix_meets_targets_and_repeats_itself(docs, rows, empty):
     ("<div class='content'><p>First long paragraph, with commas, and words.</p><p>Second</p></div>"
      "<div class='sidebar'><p>Buy, buy, buy, buy, now</p></div>", "First long paragraph, with commas, and words. Second"),
     ("<article><p>Body</p><form>Mail</form><section id='comments'><p>Nice, very nice, so nice</p></section></article>", "Body"),
+    ("<h1>Title</h1><div><section><p>" + "</p><p>".join(["A long paragraph, with commas, and many words. " * 9 + "End"] * 3)
+     + "</p></section><section><h4>Closing</h4><p>Short end, see <a href=x>it</a></p></section>"
+     "<div><p><a href=x>One</a></p><p><a href=y>Two</a></p></div></div>",
+     "Title " + ("A long paragraph, with commas, and many words. " * 9 + "End ") * 3 + "Closing Short end, see it"),
     ("<header><h1>Site</h1></header><main><p>Text<script>var a='</p>'</script></main><footer>End</footer>", "Text"),
     ("", ""),
 ])
