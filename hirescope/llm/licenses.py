@@ -85,16 +85,28 @@ PASSAGES = (
 REACH = 24
 
 
+LATER = "(?: or later| only| or any later version)?"
+
+
 def _versioned(name: str, version: str) -> str:
     major, minor = version.split(".")
-    number = rf"(?:version )?v?(?:ersion )?{major}" + ("(?: 0)?" if minor == "0" else f" {minor}")
-    return f"{name},? (?:licen[cs]e )?{number}(?: or later| only| or any later version)?"
+    number = major + ("(?: 0)?" if minor == "0" else f" {minor}")
+    return f"{name} (?:licen[cs]e )?(?:version )?v?(?:ersion )?{number}{LATER}"
+
+
+def _joined(name: str, version: str) -> list[str]:
+    """Patterns for a short name and its version in one word, as in "GPLv3" and "LGPL2.1"."""
+    major, minor = version.split(".")
+    return [f"{name}{v}{major}" + ("(?: 0)?" if minor == "0" else f" {minor}") + LATER for v in ("v", "")]
 
 
 def rules() -> list[tuple[str, str, float]]:
     """All rules as (label, pattern, confidence), in order of priority."""
-    with_version = [(f"{label}-{v}", _versioned(name, v), 0.95)
-                    for label, names, versions in NAMED for name in names for v in versions]
+    # "2.1" stands before "2.0", whose last digit may be missing.
+    with_version = [(f"{label}-{v}", pattern, 0.95)
+                    for label, names, versions in NAMED for name in names
+                    for v in sorted(versions, key=lambda v: v.endswith(".0"))
+                    for pattern in [_versioned(name, v), *(_joined(name, v) if name.endswith("gpl") and " " not in name else [])]]
     by_name = [(label, name, 0.8 if "licen" in name or "attribution" in name else 0.7)
                for label, names, _ in NAMED for name in names]
     return list(PASSAGES[:3]) + with_version + by_name + list(PASSAGES[3:])
@@ -104,7 +116,7 @@ def _openings(pattern: str) -> list[str]:
     """The literal first words a pattern can match."""
     if pattern.startswith("(?:"):
         return pattern[3:pattern.index(")")].split("|")
-    return [pattern.split(" ")[0]]
+    return [pattern.split(" ")[0].removesuffix("(?:")]
 
 
 def rules_by_word() -> Column:

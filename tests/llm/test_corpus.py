@@ -77,6 +77,19 @@ def test_every_license_rule_has_a_keyword_and_compiles():
         assert re.compile(pattern) and 0 < confidence <= 1
 
 
+def test_every_named_license_is_found_with_its_version(spark):
+    samples = []
+    for label, names, versions in licenses.NAMED:
+        for name in names:
+            plain = re.sub(r"\(\?:([^)]*)\)\??", r"\1", name.replace("[cs]", "s")).replace(" ?", " ")
+            samples += [(label, plain)] + [(f"{label}-{v}", f"{plain} {form}{v}") for v in versions for form in ("", "v", "version ")]
+    samples += [("gpl-3.0", "GPLv3"), ("gpl-2.0", "GPL2 or later"), ("lgpl-2.0", "LGPLv2"), ("lgpl-2.1", "LGPLv2.1+"),
+                ("agpl-3.0", "AGPLv3"), ("gpl-3.0", "GNU GPLv3"), ("cc0-1.0", "CC0 1.0")]
+    table = spark.createDataFrame([(e, f"Under {t}, license of all files") for e, t in samples], "expected string, text string")
+    found = licenses.detect_licenses(table, keep=("expected", "text")).collect()
+    assert not [(r["expected"], r["text"], r["labels"]) for r in found if r["expected"] not in r["labels"].split(",")]
+
+
 def test_text_statistics_match_brute_force(docs, rows, empty):
     expected = []
     for doc_id, text, *_ in rows:
