@@ -16,7 +16,10 @@ from hirescope.llm.storage import written
 
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that the compression classifier scores at 0.5 or more; it learns from the labelled ones."""
+    """Keep documents that the compression classifier scores at 0.5 or more; it learns from the labelled ones.
+
+    Without labels of both kinds every document scores 0.5 and stays.
+    """
     model = quality_classifier.train_quality(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"), F.lit(False))
     return docs.where(quality_classifier.quality_score(model, docs["text"]) >= 0.5)
 

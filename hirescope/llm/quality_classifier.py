@@ -66,25 +66,30 @@ def train_quality(docs: DataFrame, labels: DataFrame, held: Column, label: str =
     """Fit the model on at most about ``per_class`` texts a class, of up to ``max_chars`` characters.
 
     Half of the sample builds the dictionaries, the other half calibrates the
-    score. With fewer than 20 texts in either class the score is the share of
-    good ones among the labels seen, or 0.5 without any.
+    score; the only text of a class does both. If a class has no texts, every
+    score is 0.5.
     """
     sample = labelled_texts(docs, labels, label, held, per_class, max_chars).orderBy(F.xxhash64("text")).toPandas()
     y = sample["label"].to_numpy(dtype=float)
-    if min(y.sum(), (1 - y).sum()) < 20:
-        return CompressionModel(b"", b"", None, float(y.mean()) if len(y) else 0.5)
-    builds = np.zeros(len(y), bool)
+    if not y.sum() or not (1 - y).sum():
+        return CompressionModel(b"", b"", None, 0.5)
+    builds, calibrates = np.zeros(len(y), bool), np.zeros(len(y), bool)
     for side in (0, 1):
-        builds[np.flatnonzero(y == side)[::2]] = True
+        own = np.flatnonzero(y == side)
+        builds[own[::2]] = True
+        calibrates[own[1::2] if len(own) > 1 else own] = True
 
     def dictionary(side: int) -> bytes:
         own = [utf8(t) for t in sample["text"][builds & (y == side)]]
         blocks = [t[at:at + BLOCK] for t in own for at in range(0, len(t), BLOCK)]
-        return zstandard.train_dictionary(min(dictionary_bytes, max(1024, sum(map(len, blocks)) // 8)), blocks).as_bytes()
+        try:
+            return zstandard.train_dictionary(min(dictionary_bytes, max(1024, sum(map(len, blocks)) // 8)), blocks).as_bytes()
+        except zstandard.ZstdError:  # too few blocks to choose from: they are the dictionary
+            return b"".join(blocks)[:dictionary_bytes]
 
     model = CompressionModel(dictionary(1), dictionary(0), None, 0.5)
-    x = model.features(list(sample["text"][~builds]))
-    model.weights = fit_logistic(x, y[~builds], ridge=0.1)
+    x = model.features(list(sample["text"][calibrates]))
+    model.weights = fit_logistic(x, y[calibrates], ridge=0.1)
     return model
 
 

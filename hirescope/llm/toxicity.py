@@ -112,14 +112,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, held: Column, label: str
     Learns from at most about ``per_class`` texts a class, of up to
     ``max_chars`` characters, and keeps the ``max_words`` most telling words among
     those at least ``exp(least_weight)`` times likelier in toxic text.
-    ``prior`` is the weight of the prior in texts. With fewer than 20 texts in
-    either class the score is the share of toxic ones, or 0 without labels.
+    ``prior`` is the weight of the prior in texts, at most the size of the
+    smaller class. If a class has no texts, or no word tells them apart, no
+    passage is toxic and every score is 0.
     """
     sample = labelled_texts(docs, labels, label, held, per_class, max_chars)
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-    if min(toxic, clean) < 20:
-        return ToxicityModel(constant=toxic / max(toxic + clean, 1))
+    if not toxic or not clean:
+        return ToxicityModel()
+    prior = min(prior, toxic, clean)
     both = F.col("toxic") + F.col("clean")
     expected = both * prior / (toxic + clean)
 
@@ -131,6 +133,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, held: Column, label: str
                .withColumn("z", F.col("weight") / F.sqrt(1 / (F.col("toxic") + expected) + 1 / (F.col("clean") + expected)))
                .where((F.col("z") >= least_z) & (F.col("weight") >= least_weight)).orderBy(F.desc("z"), "word").limit(max_words).collect())
     model = ToxicityModel({bytes(r["word"]): r["weight"] for r in counted})
+    if not model.weights:
+        return model
     texts = sample.orderBy(F.xxhash64("text")).toPandas()
     y = texts["label"].to_numpy(dtype=float)
     _fit_chance(model, texts["text"][y == 0])

@@ -310,6 +310,28 @@ def test_classifiers_hold_on_unseen_labels(spark, sf01, docs, empty, label, fold
     assert docs.select(untrained.alias("s")).distinct().count() == 1
 
 
+def test_classifiers_learn_from_few_labels(spark):
+    rng = random.Random(13)
+    # Made up for the test: rude words mark toxic text, repeated ones poor text.
+    rude = ["idiot", "trash", "moron", "scum"]
+    texts = [prose(rng, 80, 3000) for _ in range(60)]
+    toxic = [" ".join([prose(rng, 40, 3000), *rude, prose(rng, 40, 3000)]) for _ in range(15)]
+    poor = [" ".join(["buy", "now", "cheap"] * rng.randrange(20, 40)) + f" {i}" for i in range(30)]
+    schema = "doc_id long, text string, toxic int, quality int"
+    table = [(i, t, 0, 1 if i < 15 else None) for i, t in enumerate(texts)]
+    table += [(100 + i, t, 1, None) for i, t in enumerate(toxic)] + [(200 + i, t, None, 0) for i, t in enumerate(poor)]
+    rows = spark.createDataFrame(table, schema)
+    model = toxicity.train_toxicity(rows, rows, F.lit(False))
+    assert (model.scores(toxic) >= 0.5).all() and (model.scores(texts) < 0.5).all()
+    model = quality_classifier.train_quality(rows, rows, F.lit(False))
+    assert (model.scores(texts) >= 0.5).all() and (model.scores(poor) < 0.5).all()
+    one_of_each = rows.where("doc_id in (0, 200)")
+    model = quality_classifier.train_quality(one_of_each, one_of_each, F.lit(False))
+    assert model.scores(texts[:1])[0] > model.scores(poor[:1])[0]
+    only_poor = rows.where("quality = 0")
+    assert set(quality_classifier.train_quality(only_poor, only_poor, F.lit(False)).scores(texts)) == {0.5}
+
+
 def test_languages_hold_on_unseen_texts(spark, sf01, docs, empty):
     table = spark.read.parquet(f"{sf01}/documents.parquet")
     held = learning.held_out("doc_id", 4, 2)
