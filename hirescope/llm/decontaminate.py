@@ -257,7 +257,11 @@ def contamination(items: DataFrame, text: Column) -> Column:
 
 
 def decontaminated(items: DataFrame, text: Column) -> Column:
-    """Each whole text without the passages it shares with test items; null stays null."""
+    """Each whole text without the passages it shares with test items; null stays null.
+
+    The search is marked as not repeatable, so that a filter on the result
+    reads it instead of searching every text a second time.
+    """
     for phrases in phrase_blocks(items):
         def remover(phrases: TestPhrases = phrases):
             @F.pandas_udf("string")
@@ -266,5 +270,5 @@ def decontaminated(items: DataFrame, text: Column) -> Column:
 
             return clean
 
-        text = remover()(text)
+        text = remover().asNondeterministic()(text)
     return text

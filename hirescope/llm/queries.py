@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.llm import (decontaminate, html_text, language, learning, licenses, mixing, near_duplicates,
-                           quality_classifier, quality_rules, token_counts, toxicity)
+from hirescope.llm import (decontaminate, html_text, language, learning, lexical_search, licenses, mixing,
+                           near_duplicates, quality_classifier, quality_rules, sharding, token_counts, toxicity,
+                           vector_codes)
+from hirescope.llm.storage import joinable, written
 from hirescope.sources.tables import table_path
 
 
@@ -91,3 +94,30 @@ def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate class of every document: four-word shingles, 85 percent in common."""
     rule = near_duplicates.Similarity(width=4, percent=85)
     return near_duplicates.near_duplicates(read(spark, tables_dir, "documents"), rule).drop("key")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every document in sixteen contiguous shards of nearly equal bytes."""
+    text = F.col("text")
+    # Texts stay where they are: only ids, sizes and checksums are put in order.
+    narrow = read(spark, tables_dir, "documents").select(
+        "doc_id", sharding.stored_bytes(text).alias("size"), F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"))
+    placed = sharding.balanced_shards(narrow, F.col("size"), [F.col("doc_id"), F.col("text_crc32")], shards=16)
+    return placed.select("row.doc_id", "size", "row.text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sixteen-byte codes of all embeddings, and what the compression loses on them and on their label."""
+    coded, codebooks = vector_codes.compressed(read(spark, tables_dir, "embeddings"), "embedding", "vec_id",
+                                               keep=["vec_id", "label"], parts=16, entries=64, rounds=2)
+    coded = written(coded.select("row.*", F.lower(F.hex("code")).alias("code"), "error"), "vector-codes")
+    by_label = joinable(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), 16)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return (coded.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return lexical_search.search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), k=10)
