@@ -57,8 +57,10 @@ def unique_postings(postings: DataFrame) -> DataFrame:
 def tag_postings(cleaned: DataFrame, dictionary: list[SkillEntry]) -> DataFrame:
     """Add ``matched_skills`` (sorted names) and ``skills_count``."""
     with_text = cleaned.withColumn("_tag_text", tag_text(F.col("title_clean"), F.col("description_clean")))
-    return (with_text.withColumn("matched_skills", tag_skills(F.col("_tag_text"), dictionary))
-            .drop("_tag_text")
+    lowered = with_text.withColumn("_tag_lower", F.lower("_tag_text"))
+    tags = tag_skills(F.col("_tag_text"), dictionary, F.col("_tag_lower"))
+    return (lowered.withColumn("matched_skills", tags)
+            .drop("_tag_text", "_tag_lower")
             .withColumn("skills_count", F.size("matched_skills")))
 
 

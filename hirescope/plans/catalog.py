@@ -33,6 +33,9 @@ QUERIES = {
     "distinct_postings_approx": postings.distinct_postings_approx,
     "company_skill_demand": postings.company_skill_demand,
     "skill_trend_by_month": postings.skill_trend_by_month,
+    "repost_history": postings.repost_history,
+    "next_skill_to_learn": postings.next_skill_to_learn,
+    "skill_salary_premium": postings.skill_salary_premium,
     "postings_by_country": quality.postings_by_country,
     "salary_coverage": quality.salary_coverage,
     "salary_coverage_by_company": quality.salary_coverage_by_company,

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hirescope.functions.money import with_salary_columns
 from hirescope.functions.skills import load_dictionary
-from hirescope.operators import demand, postings
+from hirescope.functions.text import market
+from hirescope.operators import demand, features, learning_path, postings, premium, reposts
 from hirescope.operators.parallelism import spread_rows
 from hirescope.sources.tables import Tables
 
@@ -127,3 +129,31 @@ def skill_trend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagged = postings.tagged_unique_postings(raw, load_dictionary(t.skill_patterns), keep=["posted_date"])
     tags = tagged.select("id", "country", "posted_date", F.explode_outer("matched_skills").alias("skill"))
     return demand.skill_trend_by_month(tags.filter(F.col("skill").isNotNull()))
+
+
+def repost_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every ad posted more than once: how often, from when to when, and how its stated pay moved."""
+    raw = _raw(spark, tables_dir, TEXT_COLUMNS + ["scraped_at", "salary_min", "salary_max"])
+    return reposts.repost_history(postings.fingerprint_postings(raw))
+
+
+def next_skill_to_learn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every salary request: the jobs its skills qualify for, and the one skill that would add the most."""
+    t = Tables(spark, tables_dir)
+    dictionary = load_dictionary(t.skill_patterns)
+    tagged = postings.tagged_unique_postings(_raw(spark, tables_dir), dictionary)
+    names = sorted({entry.skill for entry in dictionary})
+    held = features.encode_requests(t.salary_requests, names)
+    advised = learning_path.next_skill_to_learn(
+        held.select("request_id", "country", F.col("skills_matched").alias("skills")),
+        tagged.select(market("country").alias("country"), F.col("matched_skills").alias("skills")), names)
+    return advised.select("request_id", "country", "jobs_open", "next_skill", "jobs_added")
+
+
+def skill_salary_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each skill adds to gb and us pay, in percent, other skills and the market being equal."""
+    raw = _raw(spark, tables_dir, TEXT_COLUMNS + ["salary_min", "salary_max"])
+    dictionary = load_dictionary(Tables(spark, tables_dir).skill_patterns)
+    tagged = postings.tagged_unique_postings(raw, dictionary, keep=["salary_min", "salary_max"])
+    rows = with_salary_columns(tagged).where(F.col("market").isin("gb", "us") & (F.col("salary_mid") >= 0))
+    return premium.skill_salary_premium(rows.select("market", F.col("matched_skills").alias("skills"), "log_salary_usd"))

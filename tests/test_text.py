@@ -1,10 +1,11 @@
 """Cleaning, fingerprint and tagging edge cases on small rows built here."""
 
 import hashlib
+import random
 
 from pyspark.sql import functions as F
 
-from hirescope.functions.skills import SkillEntry, tag_skills
+from hirescope.functions.skills import SkillEntry, required_strings, tag_skills
 from hirescope.functions.text import clean_text, fingerprint
 
 
@@ -48,3 +49,25 @@ def test_tagging_keeps_overlaps_and_boundaries(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(tag_skills(F.col("t"), dictionary)).collect()]
     assert got == [["JavaScript", "Node.js"], [], ["C++", "Go"], [], ["Go"], []]
+
+
+PATTERNS = [r"(?i)\b(?:typescript|ts)\b", r"(?i)c#|c-sharp", r"a|b", r"(?:x+y)?", r"(?i)go\s*lang", r"(?i:k)ey", r"ab{0,2}c",
+            r"(?:ab){1,3}c", r"[Cc]at", r"(?!no)yes", r"(?iu)stra\x{DF}e", r"\Qa.b\E", r"(?i)caf\x{E9}s", r"(?x) c a t", r"\d+k"]
+
+
+def test_texts_without_a_required_string_match_no_pattern(spark):
+    rng = random.Random(2)
+    pieces = ["TypeScript", "ts", "c#", "C-Sharp", "a", "B", "xy", "GO", " ", "LANG", "Key", "Key", "abbc", "abab", "c", "Cat",
+              "cat", "no", "yes", "STRASSE", "straße", "a.b", "cafés", "CAFÉS", "7", "k", "İ", "-"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(1, 6))) for _ in range(1500)]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    dictionary = [SkillEntry(i, p, p) for i, p in enumerate(PATTERNS)]
+    plain = F.array_compact(F.array(*[F.when(F.col("t").rlike(p), F.lit(p)) for p in PATTERNS]))
+    wrong = df.where(tag_skills(F.col("t"), dictionary) != F.sort_array(plain))
+    assert wrong.count() == 0
+
+
+def test_required_strings():
+    assert required_strings(PATTERNS[0]) == ["ts", "typescript"]
+    assert required_strings(PATTERNS[4]) == ["lang"]
+    assert required_strings(PATTERNS[2]) == required_strings(PATTERNS[10]) == required_strings("(unclosed") == []
