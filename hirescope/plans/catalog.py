@@ -5,7 +5,7 @@ Each entry takes a session and a tables folder and returns a DataFrame.
 
 from __future__ import annotations
 
-from hirescope.plans import demand, drift, features, ingest, jobs, model, postings, quality, runs
+from hirescope.plans import demand, drift, features, ingest, jobs, model, postings, quality, refresh, runs
 
 QUERIES = {
     "skill_mentions": demand.skill_mentions,
@@ -81,4 +81,5 @@ QUERIES = {
     "flatten_result_pages": ingest.flatten_result_pages,
     "rejected_result_pages": ingest.rejected_result_pages,
     "ingest_result_pages": ingest.ingest_result_pages,
+    "refresh_skill_demand": refresh.refresh_skill_demand,
 }

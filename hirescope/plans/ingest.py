@@ -6,12 +6,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 from hirescope.operators.ingest import POSTING_COLUMNS, page_records, postings_from_records
 from hirescope.session import output_path
 from hirescope.sources import sinks
 from hirescope.sources.pages import flatten_pages, rejected_pages
-from hirescope.sources.tables import Tables
+from hirescope.sources.tables import Tables, read_table
 
 FLAT_COLUMNS = ["page_id", "pos", "country", "api_id", "title", "company", "location",
                 "salary_min", "salary_max", "description", "posted_date"]
@@ -38,36 +37,35 @@ def load_pages(spark: SparkSession, pages: DataFrame, stored_postings: DataFrame
     def plan(k: int) -> str:
         return f"{postings_root}/_pages/load={k}"
 
-    loads = 0
-    while sinks.is_committed(spark, plan(loads)):
-        loads += 1
+    loads = len(sinks.committed_parts(spark, f"{postings_root}/_pages", "load"))
     known = spark.read.parquet(*[plan(k) for k in range(loads)]) if loads else None
     fresh = pages if known is None else pages.join(known, "page_id", "left_anti")
     if known is None or not fresh.isEmpty():
         sinks.write_once(fresh.select("page_id").distinct(), plan(loads))
         loads += 1
+    written = sinks.committed_parts(spark, postings_root, "load")
+    quarantined = sinks.committed_parts(spark, rejects_root, "load")
     outputs = [f"{postings_root}/load={k}" for k in range(loads)]
-    highest = stored_postings.agg(F.max("id")).first()[0] or 0
-    for k, out in enumerate(outputs):
+    for k in sorted(set(range(loads)) - (set(written) & set(quarantined))):
         chosen = pages.join(spark.read.parquet(plan(k)), "page_id", "left_semi")
-        if not sinks.is_committed(spark, out):
+        if k not in written:
+            stored = stored_postings.agg(F.max("id")).first()[0]
             earlier = spark.read.parquet(*outputs[:k]).agg(F.max("id")).first()[0] if k else None
             # Numbering reads the records twice (page counts, then rows); keeping
             # the parsed records avoids parsing every page body twice.
             records = page_records(chosen).persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                base = F.lit(int(max(highest, earlier or 0))).cast("bigint")
-                sinks.write_once(postings_from_records(records, base).select(*POSTING_COLUMNS), out)
+                base = F.lit(int(max(stored or 0, earlier or 0))).cast("bigint")
+                sinks.write_once(postings_from_records(records, base).select(*POSTING_COLUMNS), outputs[k])
             finally:
                 records.unpersist()
-        if not sinks.is_committed(spark, f"{rejects_root}/load={k}"):
+        if k not in quarantined:
             sinks.write_once(rejected_pages(chosen), f"{rejects_root}/load={k}")
     return spark.read.parquet(*outputs)
 
 
 def ingest_result_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the landed result pages into the postings table of this dataset's warehouse."""
-    t = Tables(spark, tables_dir)
-    return load_pages(spark, t.result_pages, t.job_postings,
+    return load_pages(spark, read_table(spark, tables_dir, "result_pages"), read_table(spark, tables_dir, "job_postings"),
                       output_path(spark, tables_dir, "job_postings_loaded"),
                       output_path(spark, tables_dir, "rejected_pages"))

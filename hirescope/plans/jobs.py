@@ -68,16 +68,20 @@ def upsert_skill_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.publish_table(merged, output_path(spark, tables_dir, "skills"))
 
 
+def publish_links(spark: SparkSession, tables_dir: str, tags: DataFrame, skills: DataFrame) -> DataFrame:
+    """Replace the posting-skill links by those of ``tags`` (posting id and skill name)."""
+    links = (tags.join(skills.select(F.col("name").alias("skill"), F.col("id").alias("skill_id")), "skill")
+             .select(F.col("id").alias("job_id"), F.col("skill_id").cast("int"), "skill"))
+    return sinks.publish_table(links, output_path(spark, tables_dir, "job_skills"))
+
+
 def tag_and_link_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag unique postings, upsert unseen names, and replace the posting-skill links."""
     t = Tables(spark, tables_dir)
     skills = upsert_skill_names(spark, tables_dir)
     raw = spread_rows(t.job_postings.select("id", "country", "title", "company", "description"))
     tagged = postings.tagged_unique_postings(raw, load_dictionary(t.skill_patterns))
-    links = (postings.posting_tags(tagged)
-             .join(skills.select(F.col("name").alias("skill"), F.col("id").alias("skill_id")), "skill")
-             .select(F.col("id").alias("job_id"), F.col("skill_id").cast("int"), "skill"))
-    return sinks.publish_table(links, output_path(spark, tables_dir, "job_skills"))
+    return publish_links(spark, tables_dir, postings.posting_tags(tagged), skills)
 
 
 def export_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:

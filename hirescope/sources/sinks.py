@@ -66,6 +66,12 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
     return None
 
 
+def committed_parts(spark: SparkSession, root: str, name: str) -> list[int]:
+    """Numbers of the complete ``<name>=<number>`` folders under ``root``, found with one listing."""
+    fs, pattern = _fs_path(spark, f"{root}/{name}=*/_SUCCESS")
+    return sorted(int(found.getPath().getParent().getName().split("=")[1]) for found in fs.globStatus(pattern) or [])
+
+
 def mark_complete(spark: SparkSession, run_dir: str) -> None:
     """Mark a run folder holding several outputs as complete (written last)."""
     spark.createDataFrame([(run_dir,)], "run string").coalesce(1).write.mode("errorifexists").parquet(
