@@ -51,7 +51,7 @@ def text_statistics(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         docs[doc_id].alias("doc_id"), docs[source].alias("host"), row_key(docs, doc_id, text, source).alias("key"),
         F.regexp_extract_all(whole, F.lit(SPACED_WORD), 0).alias("words"),
         F.length(F.regexp_replace(whole, SPACE, "")).cast("long").alias("word_chars"),
-        F.regexp_count(whole, F.lit(SYMBOLS)).cast("long").alias("n_symbols"), filled.alias("filled"))
+        F.regexp_count(whole, F.lit(SYMBOLS)).cast("long").alias("n_symbols"), F.sort_array(filled).alias("filled"))
     n = F.size("words")
     # The smallest power of two above the number of words leaves the low bits for positions.
     room = F.pow(F.lit(2.0), F.length(F.bin(n))).cast("long")
@@ -65,16 +65,20 @@ def text_statistics(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     covered = F.aggregate(F.transform("repeated", lambda p, i: F.least(
         F.lit(3).cast("long"), F.coalesce(F.get("repeated", i + 1) - p, F.lit(3).cast("long")))),
         F.lit(0).cast("long"), lambda total, x: total + x)
-    line_words = F.transform(F.array_distinct("filled"), lambda line: F.split(
-        F.trim(F.regexp_replace(F.lower(line), SPACE, " ")), " "))
-    lines = F.transform("line_words", lambda ws: F.struct(
+    # Equal lines stand together once sorted, so the distances between first ones tell how often each occurs.
+    firsts = F.array_compact(F.transform("filled", lambda line, i: F.when(
+        (i == 0) | (line != F.get("filled", i - 1)), i)))
+    line_words = F.transform("firsts", lambda i: F.split(
+        F.trim(F.regexp_replace(F.lower(F.get("filled", i)), SPACE, " ")), " "))
+    lines = F.transform("line_words", lambda ws, k: F.struct(
         F.xxhash64(ws).alias("line"), F.size(ws).alias("words"),
+        (F.coalesce(F.get("firsts", k + 1), F.size("filled")) - F.get("firsts", k)).alias("times"),
         smallest(F.transform(F.slice(ws, 1, F.greatest(F.size(ws) - 2, F.lit(1))), lambda w, i: F.xxhash64(
             w, F.get(ws, i + 1), F.get(ws, i + 2)))).alias("sketch")))
-    return (read.withColumn("n_words", n.cast("long")).withColumn("room", room).withColumn("runs", runs)
+    return (read.withColumn("firsts", firsts).withColumn("n_words", n.cast("long")).withColumn("room", room).withColumn("runs", runs)
             .withColumn("line_words", line_words).withColumn("placed", placed).drop("runs", "words").withColumn("repeated", repeated).drop("placed")
             .select("doc_id", "host", "key", "n_words", "word_chars", "n_symbols",
-                    (F.size("filled") - F.size(F.array_distinct("filled"))).cast("long").alias("n_dup_lines"),
+                    (F.size("filled") - F.size("firsts")).cast("long").alias("n_dup_lines"),
                     covered.alias("n_repeat_words"), lines.alias("lines")))
 
 
@@ -105,7 +109,7 @@ def judge_documents(docs: DataFrame, min_documents: int = 20, max_host_share: fl
     of its host hold it. One of fewer than four words must also stand in more
     than the share ``max_host_share`` of the host's different texts, since such
     lines recur by chance. A document is depleted when less than ``min_own_share``
-    of its words stand in other lines. Returns ``doc_id``, ``key``,
+    of its words stand in other lines; a line that it repeats counts each time. Returns ``doc_id``, ``key``,
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``boilerplate_words``, ``base_failed`` (under 50 words,
     or over half of them in repeated three-word runs) and ``kept``. Null text
@@ -123,7 +127,7 @@ def judge_documents(docs: DataFrame, min_documents: int = 20, max_host_share: fl
     is_shared = F.col("s.line").isNotNull()
     held = (lines.alias("l").join(joinable(repeated, 32).alias("s"), on_host_line("l", "s"), "left")
             .groupBy("row", "l.host", "content").agg(
-                F.collect_list(F.when(is_shared, F.struct("l.line", "words", "sketch"))).alias("shared"),
+                F.collect_list(F.when(is_shared, F.struct("l.line", "words", "times", "sketch"))).alias("shared"),
                 smallest(F.flatten(F.collect_list(F.when(~is_shared, F.col("sketch"))))).alias("own"))
             .where(F.size("shared") > 0)
             .select("row", "host", "shared", F.when(F.size("own") > 0, F.col("own")).otherwise(F.array("content")).alias("own")))
@@ -133,7 +137,7 @@ def judge_documents(docs: DataFrame, min_documents: int = 20, max_host_share: fl
                        .agg(F.count_distinct("original").alias("holders")).where(F.col("holders") > min_documents)
                        .select("host", "line"), "boilerplate")
     removed = (placed.alias("l").join(joinable(frequent, 24).alias("f"), on_host_line("l", "f"), "left_semi")
-               .groupBy("row").agg(F.sum("words").alias("boilerplate_words")))
+               .groupBy("row").agg(F.sum(F.col("words") * F.col("times")).alias("boilerplate_words")))
     base_failed = ((F.col("n_words") < MIN_WORDS)
                    | (100 * F.col("n_repeat_words") > MAX_REPEATED_PCT * F.col("n_words")))
     own_words = F.col("n_words") - F.col("boilerplate_words")

@@ -9,6 +9,7 @@ earlier one if they are equal.
 """
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,11 @@ from hirescope.llm.text import utf8
 # How text is split before merging; the vocabulary was made with it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space too long for the pattern's search. All but its last character is one piece, whatever follows.
+LONG_SPACE = re.compile(
+    r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}"
+    r"(?:(?=[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000])|\Z)")
+
 
 def section_tokens(lengths: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Tokens per section, from token lengths and the sections' end offsets, both in bytes."""
@@ -36,16 +42,25 @@ class TokenCounter:
     def __init__(self, ranks: bytes):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+        self.one_piece = tiktoken.Encoding("one_piece", pat_str=r"(?s:.+)", mergeable_ranks=self.ranks, special_tokens={})
         self.lengths = np.zeros(max(self.ranks.values()) + 1, np.int64)
         for token, rank in self.ranks.items():
             self.lengths[rank] = len(token)
 
+    def encode(self, text: str) -> np.ndarray:
+        """Tokens of a whole text."""
+        parts, at = [], 0
+        for space in LONG_SPACE.finditer(text):
+            parts += [self.encoding.encode_ordinary(text[at:space.start()]), self.one_piece.encode_ordinary(space[0])]
+            at = space.end()
+        return np.concatenate([np.asarray(p, np.int64) for p in [*parts, self.encoding.encode_ordinary(text[at:])]])
+
     def count(self, text: str | None, separator: bytes = b"\n") -> np.ndarray:
         """Tokens of each section; a separator belongs to the section it ends."""
         data = utf8(text)
         if not data:
             return np.zeros(0, np.int64)
-        tokens = np.asarray(self.encoding.encode_ordinary(data.decode("utf-8", "replace")), np.int64)
+        tokens = self.encode(data.decode("utf-8", "replace"))
         cuts = np.flatnonzero(np.frombuffer(data, np.uint8) == separator[0]) + 1
         bounds = cuts if len(cuts) and cuts[-1] == len(data) else np.append(cuts, len(data))
         return section_tokens(self.lengths[tokens], bounds)

@@ -35,24 +35,28 @@ def maximal_segments(scores: dict[int, float]) -> list[tuple[int, int, float]]:
 
     ``scores`` holds positions that gain, in order; every other position costs
     ``STEP``. Candidates are kept with the running sums at both ends, and each
-    new gain merges the candidates it makes worth joining.
+    new gain merges the candidates it makes worth joining. Every candidate
+    knows the nearest one before it that starts at a lower sum; following these
+    links keeps the scan linear.
     """
-    found: list[list[float]] = []  # first, end, sum before first, sum at end
+    found: list[tuple[int, int, float, float, int]] = []  # first, end, sum before first, sum at end, lower one
     total, last = 0.0, 0
     for at, gain in scores.items():
         total -= STEP * (at - last)
-        own = [at, at + 1, total, total + gain]
-        total, last = own[3], at + 1
-        while True:
-            k = len(found) - 1
-            while k >= 0 and found[k][2] >= own[2]:
-                k -= 1
-            if k < 0 or found[k][3] >= own[3]:
+        first, before = at, total
+        total, last = total + gain, at + 1
+        k = len(found) - 1
+        while k >= 0:
+            if found[k][2] >= before:
+                k = found[k][4]
+            elif found[k][3] < total:
+                first, _, before, _, lower = found[k]
+                del found[k:]
+                k = lower
+            else:
                 break
-            own = [found[k][0], own[1], found[k][2], own[3]]
-            del found[k:]
-        found.append(own)
-    return [(int(a), int(b), after - before) for a, b, before, after in found]
+        found.append((first, last, before, total, k))
+    return [(a, b, after - before) for a, b, before, after, _ in found]
 
 
 @dataclass

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -123,6 +124,17 @@ def test_boilerplate_depletes_only_documents_without_own_text(spark):
     assert kept == {i for i, *_ in own + copies}
 
 
+def test_boilerplate_counts_as_often_as_it_stands_in_a_document(spark):
+    rng = random.Random(15)
+    menu = prose(rng, 40, 5000)
+    pages = [(i, f"{menu}\n{prose(rng, 20, 5000)}\n{menu.upper()}\n{menu}", "h") for i in range(40)]
+    others = [(100 + i, menu + "\n" + prose(rng, 60, 5000), "h") for i in range(40)]
+    judged = {r["doc_id"]: r for r in quality_rules.judge_documents(
+        spark.createDataFrame(pages + others, "doc_id long, text string, source string"), min_own_share=0.3).collect()}
+    assert {judged[i]["boilerplate_words"] for i, *_ in pages} == {120}
+    assert not any(judged[i]["kept"] for i, *_ in pages) and all(judged[i]["kept"] for i, *_ in others)
+
+
 def test_template_pages_count_apart_and_near_copies_once(spark):
     rng = random.Random(7)
     menu = "\n".join(prose(rng, 40, 5000) for _ in range(10))
@@ -269,6 +281,41 @@ def test_main_text(inner, expected):
     assert html_text.main_text(None) == html_text.main_text("") == ""
 
 
+PROSE = "<p>" + "</p><p>".join(["A long paragraph, with commas, and many words. " * 4 + "End"] * 3) + "</p>"
+PROSE_TEXT = " ".join(["A long paragraph, with commas, and many words. " * 4 + "End"] * 3)
+
+
+@pytest.mark.parametrize("name", ["layout has-sidebar", "no-sidebar", "sticky-nav", "comments-open", "content"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_wrappers_named_after_surroundings_keep_the_article(name, tag):
+    page = (f"<body><div class='{name}'><div class='menu'><p>Home, news, more</p></div><{tag}>{PROSE}</{tag}>"
+            "<div class='sidebar'><p>Buy now</p></div><div id='comments'><p>Nice</p></div></div></body>")
+    assert html_text.main_text(page) == PROSE_TEXT
+
+
+def test_pages_of_a_table(spark):
+    """Null, empty and broken pages, deep nesting and repeated rows, made up for the test."""
+    deep = "<div>" * 8000 + "<p>Deep, but there</p>" + "</b>" * 8000
+    pages = [(1, None), (2, ""), (3, " "), (4, "<p>One</p>"), (4, "<p>One</p>"), (5, deep), (6, "<div class=x><p>Open <b>end"), (7, "<nav>a</nav>")]
+    df = spark.createDataFrame(pages, "page_id long, text string")
+    got = df.select("page_id", html_text.extracted(F.col("text")).alias("found")).collect()
+    assert sorted(tuple(r) for r in got) == [
+        (1, ""), (2, ""), (3, ""), (4, "One"), (4, "One"), (5, "Deep, but there"), (6, "Open end"), (7, "")]
+    assert df.where("page_id > 9").select(html_text.extracted(F.col("text"))).collect() == []
+    start = time.process_time()
+    html_text.main_text(deep)
+    assert time.process_time() - start < 1
+
+
+def test_tokens_of_very_long_white_space():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        counter = token_counts.TokenCounter(f.read())
+    for space in (" " * 20_000, " \n\n\t" * 5000, "\n" * 10_001):
+        for text in (space, "a" + space, space + "b c", f"a{space}b{space}. x", space + "\u00e9"):
+            assert counter.encode(text).tolist() == counter.encoding.encode_ordinary(text)
+    assert counter.count("a" + " " * 2_000_000 + "b").sum() == len(counter.encode("a" + " " * 9_999 + "b")) + 1_990_001
+
+
 def test_tokens_add_up_and_crossing_tokens_follow_the_rule(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as f:
@@ -284,6 +331,30 @@ def test_tokens_add_up_and_crossing_tokens_follow_the_rule(docs):
     assert all(r["n_tokens"] == sum(r["sections"]) for r in found)
 
 
+def all_maximal_segments(values, first, past):
+    """The best part of a run, the shortest and earliest of equals, then the same on either side."""
+    sums = [(sum(values[a:b]), a - b, -a, b) for a in range(first, past) for b in range(a + 1, past + 1)]
+    if not sums or max(sums)[0] <= 1e-9:
+        return []
+    best = max(s for s, *_ in sums)
+    _, _, a, b = max((0, n, a, b) for s, n, a, b in sums if s > best - 1e-9)
+    return all_maximal_segments(values, first, -a) + [(-a, b)] + all_maximal_segments(values, b, past)
+
+
+def test_segments_equal_brute_force_and_take_linear_time():
+    rng = random.Random(12)
+    for _ in range(150):
+        n = rng.randrange(1, 25)
+        gains = {i: rng.choice([0.2, 0.31, 0.47, 1.03]) for i in range(n) if rng.random() < 0.4}
+        values = [gains.get(i, -toxicity.STEP) for i in range(n)]
+        assert [(a, b) for a, b, _ in toxicity.maximal_segments(gains)] == all_maximal_segments(values, 0, n)
+    start = time.process_time()
+    for gap in (1, 7, 30):
+        toxicity.maximal_segments({i * gap: 0.1 + i % 13 / 9 for i in range(20_000)})
+        toxicity.maximal_segments({i * gap: 0.01 for i in range(20_000)})
+    assert time.process_time() - start < 3
+
+
 def test_segments_are_maximal():
     found = toxicity.maximal_segments({0: 2.0, 3: 1.0, 60: 1.0, 61: 1.0, 200: 0.1})
     assert [(a, b) for a, b, _ in found] == [(0, 4), (60, 62), (200, 201)]
