@@ -125,7 +125,7 @@ class TestPhrases:
 
     __test__ = False
 
-    def __init__(self, items: Iterator[tuple[int | None, str | None]], shard_words: int = 500_000):
+    def __init__(self, items: Iterator[tuple[int | None, str | None]], shard_words: int = 250_000):
         self.shard_words = shard_words
         self.vocabulary: dict[bytes, int] = {}
         holders: dict[tuple, set] = defaultdict(set)

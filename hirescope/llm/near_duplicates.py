@@ -72,9 +72,12 @@ def common_shingles(texts: DataFrame, rule: Similarity, chunk: int = 4_000_000,
         hasher, sets, held = ShingleHasher(rule.width), {}, 0
 
         def repeated() -> pd.DataFrame:
-            values, counts = np.unique(np.concatenate([*sets.values(), np.empty(0, np.uint64)]), return_counts=True)
-            often = counts >= 2
-            return pd.DataFrame({"shingle": values[often].view(np.int64), "n": counts[often]})
+            values = np.concatenate([*sets.values(), np.empty(0, np.uint64)])
+            sets.clear()
+            values.sort()
+            # Every occurrence but the first; the others are most of the values and need no more memory.
+            shingles, counts = np.unique(values[1:][values[1:] == values[:-1]], return_counts=True)
+            return pd.DataFrame({"shingle": shingles.view(np.int64), "n": counts + 1})
 
         for batch in batches:
             for text in batch["text"]:
@@ -84,7 +87,7 @@ def common_shingles(texts: DataFrame, rule: Similarity, chunk: int = 4_000_000,
                     held += len(own)
                 if held >= chunk:
                     yield repeated()
-                    sets, held = {}, 0
+                    held = 0
         yield repeated()
 
     counted = (texts.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle")
@@ -148,14 +151,17 @@ def candidate_clusters(read: DataFrame, rule: Similarity, few: int = 32) -> Data
 def links_between(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """A spanning forest of the links among sets, as pairs of their numbers."""
     sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(np.concatenate(sets), kind="stable")
-    values = np.concatenate(sets)[order]
-    first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
-    holders = np.diff(np.append(first, len(values)))
-    number = np.empty(len(values), np.int64)
-    number[order] = np.repeat(np.arange(len(first)), holders)
-    owners = owner[order]
+    values = np.concatenate(sets)
+    # Places fit in 32 bits, which halves what a task holds.
+    order = np.argsort(values, kind="stable").astype(np.int32)
+    values = values[order]
+    first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])).astype(np.int32)
+    holders = np.diff(np.append(first, np.int32(len(values))))
+    del values
+    number = np.empty(len(order), np.int32)
+    number[order] = np.repeat(np.arange(len(first), dtype=np.int32), holders)
+    owners = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
+    del order
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     root = np.arange(len(sets))
     forest = []
