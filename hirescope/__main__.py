@@ -2,6 +2,7 @@
 
     python -m hirescope <query> <tables_dir> [--show N] [--out PATH] [--master URL]
     python -m hirescope top_skills_in_country <tables_dir> --country us --limit 5
+    python -m hirescope query_tables_in_sql <tables_dir> --sql "SELECT count(*) FROM skills WHERE name = :n" --set n=Go
     python -m hirescope --list
 
 The exit code is 1 when drift_check raises an alert, and 2 for wrong arguments.
@@ -19,7 +20,8 @@ from hirescope.session import build_session
 from hirescope.sources.published import READ_PUBLISHED_CONF
 
 # Options and the query parameters that they set.
-PARAMETERS = {"country": ("country",), "skill": ("skill", "skill_names"), "limit": ("k", "n"), "force": ("force",)}
+PARAMETERS = {"country": ("country",), "skill": ("skill", "skill_names"), "limit": ("k", "n"), "force": ("force",),
+              "sql": ("statement",), "set": ("parameters",)}
 
 
 def query_arguments(query: Callable, options: argparse.Namespace) -> dict:
@@ -32,10 +34,17 @@ def query_arguments(query: Callable, options: argparse.Namespace) -> dict:
         name = next((n for n in names if n in accepted), None)
         if name is None or name == "skill" and len(value) > 1:
             raise ValueError(f"this query does not take --{option}" + (" more than once" if name else ""))
-        arguments[name] = value[0] if name == "skill" else value
+        arguments[name] = value[0] if name == "skill" else dict(value) if option == "set" else value
     return arguments
 
 
+def named_value(text: str) -> tuple[str, str]:
+    name, given, value = text.partition("=")
+    if not given:
+        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="hirescope", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -47,6 +56,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--country", help="market code, for queries about one market")
     parser.add_argument("--skill", action="append", help="skill name; several for matching_jobs")
     parser.add_argument("--limit", type=int, help="number of rows of a ranking")
+    parser.add_argument("--sql", help="statement for query_tables_in_sql, with parameters as :name")
+    parser.add_argument("--set", action="append", metavar="NAME=VALUE", type=named_value, help="value of a SQL parameter")
     parser.add_argument("--force", action="store_true", default=None, help="retrain even without a drift alert")
     parser.add_argument("--published", action="store_true",
                         help="also read what earlier jobs loaded, linked, logged and trained")

@@ -81,6 +81,17 @@ def tag_text(title_clean: Column | str, description_clean: Column | str) -> Colu
     return F.concat(_col(title_clean), F.lit(" "), _col(description_clean))
 
 
+def sealed_json(c: Column | str) -> tuple[Column, Column]:
+    """A text as the first element of a JSON array that ends in a seal, and the seal.
+
+    JSON readers ignore what follows a complete value. Only a text that is one
+    whole value leaves its seal as the second element: no text can hold its own
+    checksum.
+    """
+    seal = F.md5(_col(c))
+    return F.concat(F.lit("["), _col(c), F.lit(',"'), seal, F.lit('"]')), seal
+
+
 def regex_trim(c: Column | str) -> Column:
     """Trim every kind of white space (``trim`` alone only removes spaces)."""
     return F.regexp_replace(_col(c), f"^{WHITESPACE_RUN}|{WHITESPACE_RUN}$", "")

@@ -49,6 +49,17 @@ def keep_first(df: DataFrame, key: str = "dedup_hash", order: str = "id") -> Dat
             .drop("_first"))
 
 
+def unseen(candidates: DataFrame, seen: DataFrame, key: str = "dedup_hash") -> DataFrame:
+    """Rows of ``candidates``, a stored table, whose key ``seen`` does not hold.
+
+    The keys in common are found first. Where the candidates are few, which
+    Spark tells from their stored size, they are sent to the seen keys; those
+    are read, but never moved.
+    """
+    repeated = seen.select(key).join(candidates.select(key), key, "left_semi")
+    return candidates.join(repeated, key, "left_anti")
+
+
 def unique_postings(postings: DataFrame) -> DataFrame:
     """Cleaned, fingerprinted postings, one per fingerprint (lowest id wins)."""
     return keep_first(fingerprint_postings(postings))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.text import market
@@ -92,6 +92,23 @@ def top_companies(postings: DataFrame, k: int = 10) -> DataFrame:
             .limit(k))
 
 
+def salary_transparency_trend(postings: DataFrame) -> DataFrame:
+    """Per company and month of posting: rows, rows that state a minimum salary, and their share.
+
+    Spellings equal but for case and accents are one company, reported under
+    the binary-smallest one. Undated rows form a month of their own (NULL).
+    """
+    named = postings.filter(F.col("company").isNotNull() & (F.col("company") != F.lit("")))
+    spellings = (named.groupBy("company", F.trunc("posted_date", "month").alias("month"))
+                 .agg(F.count(F.lit(1)).alias("total"), F.count("salary_min").alias("populated"))
+                 .withColumn("_company", F.collate(F.col("company"), COMPANY_COLLATION)))
+    # A company's rows are one per spelling and month by now, so this window stays small.
+    spelling = F.min("company").over(Window.partitionBy("_company"))
+    counts = (spellings.withColumn("company", spelling).groupBy("company", "month")
+              .agg(F.sum("total").alias("total"), F.sum("populated").alias("populated")))
+    return counts.withColumn("coverage_pct", F.round(_pct(F.col("populated"), F.col("total")), 1))
+
+
 LATE_AFTER_DAYS = 30
 
 

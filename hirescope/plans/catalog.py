@@ -5,7 +5,7 @@ Each entry takes a session and a tables folder and returns a DataFrame.
 
 from __future__ import annotations
 
-from hirescope.plans import demand, drift, features, ingest, jobs, model, postings, quality, refresh, runs
+from hirescope.plans import ask, demand, drift, features, ingest, jobs, model, postings, quality, refresh, runs
 
 QUERIES = {
     "skill_mentions": demand.skill_mentions,
@@ -39,6 +39,7 @@ QUERIES = {
     "postings_by_country": quality.postings_by_country,
     "salary_coverage": quality.salary_coverage,
     "salary_coverage_by_company": quality.salary_coverage_by_company,
+    "company_salary_transparency_trend": quality.company_salary_transparency_trend,
     "field_fill_rates": quality.field_fill_rates,
     "top_companies": quality.top_companies,
     "posting_salaries": quality.posting_salaries,
@@ -60,6 +61,7 @@ QUERIES = {
     "drift_ks": drift.drift_ks,
     "drift_verdicts": drift.drift_verdicts,
     "drift_summary": drift.drift_summary,
+    "query_tables_in_sql": ask.query_tables_in_sql,
     "run_history": runs.run_history,
     "best_run": runs.best_run,
     "run_parameters": runs.run_parameters,
@@ -69,6 +71,7 @@ QUERIES = {
     "baseline_model": model.baseline_model,
     "cross_validate": model.cross_validate,
     "tune_model": model.tune_model,
+    "estimate_missing_salaries": model.estimate_missing_salaries,
     "feature_importance": model.feature_importance,
     "deduplicate_postings": jobs.deduplicate_postings,
     "upsert_skill_names": jobs.upsert_skill_names,

@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hirescope.functions.money import with_salary_columns
+from hirescope.functions.skills import load_dictionary
+from hirescope.functions.text import market
 from hirescope.operators import features, model, postings
 from hirescope.operators.parallelism import spread_rows
 from hirescope.plans.demand import mentions_of
 from hirescope.plans.features import vocabulary_of
-from hirescope.session import output_path
+from hirescope.session import checkpoint_dir, output_path
 from hirescope.sources.tables import Tables
 
 MODEL_TYPE = "gradient_boosting"
@@ -106,6 +109,35 @@ def fit_tuned(train: DataFrame):
     return model.fit(train, model.TUNED_PARAMS)
 
 
+def estimate_missing_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated pay of every unique gb and us posting that lacks a salary bound.
+
+    The model learns from the postings that state both, by their tags and
+    market. Postings alike in these get the same estimate, so each distinct set
+    of tags is scored once, however many postings share it.
+    """
+    t = Tables(spark, tables_dir)
+    dictionary = load_dictionary(t.skill_patterns)
+    raw = spread_rows(t.job_postings.select("id", "country", "title", "company", "description", "salary_min", "salary_max"))
+    tagged = postings.tagged_unique_postings(raw, dictionary, keep=["salary_min", "salary_max"])
+    checkpoint_dir(spark)
+    # Texts are cleaned and tagged once, for the fit and for the estimates.
+    rows = (tagged.select("id", market("country").alias("country"), F.col("matched_skills").alias("skills"), "salary_min", "salary_max")
+            .where(F.col("country").isin(*features.MODEL_MARKETS)).checkpoint())
+    vocabulary = [*sorted({entry.skill for entry in dictionary}), *features.COUNTRY_FLAGS]
+    flags = features.country_flag_columns(F.col("country"))
+    salaried = with_salary_columns(rows).where(F.col("salary_mid") >= 0).select("*", *flags)
+    learned = model.with_features(features.split_train_test(salaried), vocabulary)
+    fitted = fit_tuned(learned.filter(~F.col("is_test")))
+    unpaid = rows.where(F.col("salary_min").isNull() | F.col("salary_max").isNull()).select("id", "country", "skills")
+    kinds = unpaid.select("country", "skills").distinct().select("*", *flags)
+    scored = fitted.transform(kinds.withColumn(model.FEATURES, features.feature_vector(vocabulary)))
+    _, usd, local, currency = model.localize(F.col(model.PREDICTION), F.col("country"))
+    estimates = scored.select("country", "skills", usd.alias("estimated_salary_usd"), local.alias("estimated_salary_local"), currency)
+    return unpaid.join(estimates, ["country", "skills"]).select(
+        "id", "country", F.col("skills").alias("matched_skills"), "estimated_salary_usd", "estimated_salary_local", "currency")
+
+
 def feature_importance(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
     """The ``k`` features the tuned model relies on most, by normalised importance."""
     rows, vocabulary = training_rows(spark, tables_dir)

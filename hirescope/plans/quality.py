@@ -40,6 +40,11 @@ def salary_coverage_by_company(spark: SparkSession, tables_dir: str) -> DataFram
     return quality.salary_coverage_by_company(_postings(spark, tables_dir))
 
 
+def company_salary_transparency_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per company and month: how many raw postings there are, and the share that states a minimum salary."""
+    return quality.salary_transparency_trend(_postings(spark, tables_dir))
+
+
 def field_fill_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-NULL share of each posting field across raw postings."""
     return quality.field_fill_rates(_postings(spark, tables_dir))

@@ -42,12 +42,8 @@ def _new_ads(spark: SparkSession, rows: DataFrame, ads: str, part: int) -> DataF
     unique = postings.unique_postings(spread_rows(rows.select(*READ_COLUMNS))).select(*UNIQUE_POSTING_COLUMNS)
     if part == 0:
         return unique
-    # Written first: its size is then known, and a small load is sent to the stored
-    # fingerprints instead of moving all of them.
     candidates = sinks.write_once(unique, f"{ads}/_candidates/part={part}")
-    seen = spark.read.parquet(*[f"{ads}/part={p}" for p in range(part)]).select("dedup_hash")
-    repeated = seen.join(candidates.select("dedup_hash"), "dedup_hash", "left_semi")
-    return candidates.join(repeated, "dedup_hash", "left_anti")
+    return postings.unseen(candidates, spark.read.parquet(*[f"{ads}/part={p}" for p in range(part)]))
 
 
 def _demand(ads: DataFrame, stored: Column) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.functions.text import sealed_json
+
 REJECT_UNPARSEABLE = "unparseable"
 REJECT_NO_RESULTS = "no_results"
 INGEST_SOURCE = "jobfeed"
@@ -23,10 +25,10 @@ JSON_OBJECT = r"^\s*\{"
 
 def _parsed(pages: DataFrame) -> DataFrame:
     body = F.col("body")
-    # Read as the only element of an array: the parser would ignore text after a bare object.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    text, seal = sealed_json(body)
+    wrapped = F.try_parse_json(text)
     v = F.try_variant_get(wrapped, "$[0]", "variant")
-    is_object = (v.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    is_object = (v.isNotNull() & F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == seal, F.lit(False))
                  & body.rlike(JSON_OBJECT))
     results = F.try_variant_get(v, "$.results", "array<variant>")
     return pages.select("*", F.when(is_object, v).alias("_v"), is_object.alias("_object"),

@@ -127,13 +127,13 @@ class Tables:
 
 
 def register_views(spark: SparkSession, tables_dir: str, names=None) -> list[str]:
-    """Register the stored tables as temporary views under their own names.
+    """Register the tables as temporary views under their own names.
 
     Lets analysts query them with SQL, including named parameters, e.g.
     ``spark.sql("SELECT * FROM job_postings WHERE country = :c", args={"c": "gb"})``.
     """
     registered = []
     for name in names or SCHEMAS:
-        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+        getattr(Tables(spark, tables_dir), name).createOrReplaceTempView(name)
         registered.append(name)
     return registered

@@ -1,69 +1,50 @@
-"""Streaming deduplication of postings with checkpointed fingerprint state.
+"""Streaming deduplication of postings.
 
-Postings arrive in id order as files. Each is fingerprinted with the same
-column expressions as the batch job; a stateful operator keyed by the
-fingerprint emits a fingerprint's first posting once and remembers it in the
-state store, which the checkpoint makes durable across stops and restarts.
+Postings arrive in id order as files. Each micro-batch is fingerprinted with
+the same column expressions as the batch job, keeps the lowest id of every
+fingerprint, and leaves out those that earlier batches wrote. What was written
+is the memory: a batch is stored once under its number, so a stop, a restart or
+a replayed batch changes nothing.
 
-Within one micro-batch the rows of a fingerprint arrive as Arrow chunks, and
-only the running minimum id is kept, so even a fingerprint shared by a third
-of a batch needs constant memory; batches are bounded by ``files_per_batch``.
+Looking up fingerprints reads that column of all unique postings once per
+batch; at scale, let a batch take many files.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from hirescope.operators.postings import fingerprint_postings
+from hirescope.operators.postings import fingerprint_postings, keep_first, unseen
+from hirescope.sources.sinks import committed_parts, write_once
 from hirescope.sources.tables import JOB_POSTINGS
 
-# The stateful function runs in Python workers, which may not have this
-# package installed; shipping this module's functions by value keeps the job
-# runnable wherever the driver can import it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 OUTPUT_SCHEMA = "id long, dedup_hash string, country string"
-STATE_SCHEMA = "first_id long"
-
-
-def first_posting(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the lowest-id posting of a fingerprint the first time it is seen."""
-    best = None
-    for chunk in chunks:
-        if state.exists or chunk.empty:
-            continue
-        row = chunk.loc[chunk["id"].idxmin()]
-        if best is None or row["id"] < best["id"]:
-            best = row
-    if state.exists or best is None:
-        return
-    state.update((int(best["id"]),))
-    yield pd.DataFrame({"id": [int(best["id"])], "dedup_hash": [key[0]], "country": [best["country"]]})
 
 
 def dedup_stream(spark: SparkSession, landing_dir: str, output_path: str, checkpoint: str,
                  files_per_batch: int = 1, available_now: bool = True):
     """Start the streaming deduplication into the unique-postings table at ``output_path``."""
+
+    def keep_new(arrived: DataFrame, batch: int) -> None:
+        written = committed_parts(spark, output_path, "batch")
+        if batch in written:
+            return
+        firsts = keep_first(fingerprint_postings(arrived)).select("id", "dedup_hash", "country")
+        if written:
+            firsts = write_once(firsts, f"{output_path}/_candidates/batch={batch}")
+            earlier = [f"{output_path}/batch={b}" for b in written]
+            firsts = unseen(firsts, spark.read.schema(OUTPUT_SCHEMA).parquet(*earlier))
+        write_once(firsts, f"{output_path}/batch={batch}")
+
     stream = (spark.readStream.schema(JOB_POSTINGS)
               .option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing_dir))
-    keyed = fingerprint_postings(stream.select("id", "country", "title", "company", "description"))
-    firsts = (keyed.select("id", "dedup_hash", "country")
-              .groupBy("dedup_hash")
-              .applyInPandasWithState(first_posting, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                      GroupStateTimeout.NoTimeout))
-    writer = (firsts.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
+    writer = (stream.select("id", "country", "title", "company", "description")
+              .writeStream.foreachBatch(keep_new).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(output_path)
+    return writer.start()
 
 
 def unique_postings_so_far(spark: SparkSession, output_path: str) -> DataFrame:
     """The unique postings the stream has written."""
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(output_path)
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(output_path).select("id", "dedup_hash", "country")

@@ -65,11 +65,12 @@ def test_later_pages_are_added_and_repeats_are_not(spark, sf001, tmp_path):
 
 
 def test_text_after_the_object_makes_a_page_unreadable(spark):
-    bodies = ['{"results": []}', '{"results": []} tail', '{"results": []}{}', " {}"]
+    bodies = ['{"results": []}', '{"results": []} tail', '{"results": []}{}', " {}",
+              '{"results": []}] tail', '{"results": []}, 1', '{"results": []},"x"] y', '{"results": []} ']
     pages = spark.createDataFrame([(i, "gb", None, b) for i, b in enumerate(bodies)],
                                   "page_id long, country string, fetched_at timestamp, body string")
     reasons = {r["page_id"]: r["reason"] for r in rejected_pages(pages).collect()}
-    assert reasons == {1: "unparseable", 2: "unparseable", 3: "no_results"}
+    assert reasons == {1: "unparseable", 2: "unparseable", 3: "no_results", 4: "unparseable", 5: "unparseable", 6: "unparseable"}
 
 
 def test_a_half_finished_write_leaves_no_duplicates(spark, tmp_path):

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirescope.__main__ import main
-from hirescope.operators import model
-from hirescope.plans import demand, ingest, jobs, runs
+from hirescope.operators import model, postings
+from hirescope.plans import ask, demand, ingest, jobs, runs
+from hirescope.plans import model as plans_model
 from hirescope.session import output_path
 from hirescope.sources import sinks
 from hirescope.sources.published import READ_PUBLISHED_CONF
@@ -144,3 +145,36 @@ def test_command_line_tells_of_a_drift_alert(spark, tables):
     code = main(["drift_check", tables])
     logged = spark.read.schema(DRIFT_REPORTS).parquet(output_path(spark, tables, "drift_reports")).first()
     assert code == int(logged["alert_triggered"])
+
+
+def test_sql_parameters_are_data(spark, sf001):
+    by_default = ask.query_tables_in_sql(spark, sf001)
+    assert by_default.count() > 0
+    # A made-up attempt to end the string early.
+    attempt = {"country": "gb", "skill": "x' OR '1'='1"}
+    assert ask.query_tables_in_sql(spark, sf001, parameters=attempt).count() == 0
+    with pytest.raises(Exception, match="UNBOUND_SQL_PARAMETER"):
+        ask.query_tables_in_sql(spark, sf001, parameters={"country": "gb"}).collect()
+    for name in SCHEMAS:
+        counted = ask.query_tables_in_sql(spark, sf001, f"SELECT count(*) FROM {name}").first()[0]
+        assert counted == read_table(spark, sf001, name).count()
+
+
+def test_command_line_answers_sql(spark, sf001, tmp_path):
+    out = str(tmp_path / "answer")
+    statement = "SELECT name FROM skills WHERE name = :n OR name = :m"
+    assert main(["query_tables_in_sql", sf001, "--sql", statement, "--set", "n=Python", "--set", "m=a=b", "--out", out]) == 0
+    assert [r[0] for r in spark.read.parquet(out).collect()] == ["Python"]
+
+
+def test_estimates_are_equal_for_equal_tags(spark, sf001, few_trees):
+    rows = plans_model.estimate_missing_salaries(spark, sf001).collect()
+    unique = postings.unique_postings(read_table(spark, sf001, "job_postings")).where(
+        "lower(trim(country)) in ('gb', 'us') and (salary_min is null or salary_max is null)")
+    assert sorted(r["id"] for r in rows) == sorted(r["id"] for r in unique.select("id").collect())
+    kinds = {(r["country"], tuple(r["matched_skills"])) for r in rows}
+    estimates = {(r["country"], tuple(r["matched_skills"]), r["estimated_salary_usd"], r["estimated_salary_local"], r["currency"]) for r in rows}
+    assert len(estimates) == len(kinds) < len(rows)
+    for country, _, usd, local, currency in estimates:
+        assert currency == {"gb": "GBP", "us": "USD"}[country]
+        assert local == pytest.approx(usd / 1.27 if country == "gb" else usd, abs=0.011)
