@@ -61,6 +61,7 @@ QUERIES = {
     "drift_ks": drift.drift_ks,
     "drift_verdicts": drift.drift_verdicts,
     "drift_summary": drift.drift_summary,
+    "salary_drift_history": drift.salary_drift_history,
     "query_tables_in_sql": ask.query_tables_in_sql,
     "run_history": runs.run_history,
     "best_run": runs.best_run,

@@ -29,7 +29,8 @@ EXECUTING = {"baseline_model", "cross_validate", "tune_model", "feature_importan
              "deduplicate_postings", "upsert_skill_names", "tag_and_link_skills",
              "export_training_set", "train_salary_model", "predict_salaries", "drift_check",
              "retrain_if_drifted", "ingest_result_pages", "skill_salary_premium",
-             "refresh_skill_demand", "estimate_missing_salaries"}
+             "refresh_skill_demand", "estimate_missing_salaries",
+             "salary_drift_history"}
 
 
 def test_no_query_pairs_rows_or_calls_python(spark, sf001):
