@@ -36,6 +36,9 @@ QUERIES = {
     "repost_history": postings.repost_history,
     "next_skill_to_learn": postings.next_skill_to_learn,
     "skill_salary_premium": postings.skill_salary_premium,
+    "skill_combinations": postings.skill_combinations,
+    "open_ads_by_day": postings.open_ads_by_day,
+    "missing_pay_bias": postings.missing_pay_bias,
     "postings_by_country": quality.postings_by_country,
     "salary_coverage": quality.salary_coverage,
     "salary_coverage_by_company": quality.salary_coverage_by_company,
@@ -73,6 +76,7 @@ QUERIES = {
     "cross_validate": model.cross_validate,
     "tune_model": model.tune_model,
     "estimate_missing_salaries": model.estimate_missing_salaries,
+    "predict_salary_ranges": model.predict_salary_ranges,
     "feature_importance": model.feature_importance,
     "deduplicate_postings": jobs.deduplicate_postings,
     "upsert_skill_names": jobs.upsert_skill_names,

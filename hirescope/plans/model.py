@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hirescope.functions.money import with_salary_columns
+from hirescope.functions.money import CURRENCIES, with_salary_columns
 from hirescope.functions.skills import load_dictionary
 from hirescope.functions.text import market
-from hirescope.operators import features, model, postings
+from hirescope.operators import features, model, pay_ranges, postings
 from hirescope.operators.parallelism import spread_rows
 from hirescope.plans.demand import mentions_of
 from hirescope.plans.features import vocabulary_of
@@ -138,6 +138,30 @@ def estimate_missing_salaries(spark: SparkSession, tables_dir: str) -> DataFrame
         "id", "country", F.col("skills").alias("matched_skills"), "estimated_salary_usd", "estimated_salary_local", "currency")
 
 
+def predict_salary_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every salary request: the range in which four of five comparable jobs pay, in local currency.
+
+    Requests alike in market and skills get the same range. Test rows of the
+    salary model take no part, so the ranges can be checked on them.
+    """
+    t = Tables(spark, tables_dir)
+    dictionary = load_dictionary(t.skill_patterns)
+    raw = spread_rows(t.job_postings.select("id", "country", "title", "company", "description", "salary_min", "salary_max"))
+    tagged = with_salary_columns(postings.tagged_unique_postings(raw, dictionary, keep=["salary_min", "salary_max"]))
+    checkpoint_dir(spark)
+    paid = (features.split_train_test(tagged.where(F.col("market").isin(*features.MODEL_MARKETS) & (F.col("salary_mid") >= 0)))
+            .where(~F.col("is_test"))
+            .select("id", F.col("market").alias("country"), F.col("matched_skills").alias("skills"),
+                    F.col("salary_mid").cast("double").alias("pay")).checkpoint())
+    requests = features.encode_requests(t.salary_requests, sorted({entry.skill for entry in dictionary}))
+    kinds = (requests.where(F.col("error").isNull()).select("country", F.col("skills_matched").alias("skills")).distinct())
+    ranges = pay_ranges.pay_ranges(kinds, paid).withColumnRenamed("skills", "skills_matched")
+    currency = F.create_map(*[F.lit(x) for pair in CURRENCIES.items() for x in pair])
+    return requests.join(ranges, ["country", "skills_matched"], "left").select(
+        "request_id", F.upper("country").alias("country"), "skills_matched", "pay_low", "pay_high",
+        F.try_element_at(currency, F.col("country")).alias("currency"), "error")
+
+
 def feature_importance(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
     """The ``k`` features the tuned model relies on most, by normalised importance."""
     rows, vocabulary = training_rows(spark, tables_dir)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hirescope.functions.money import with_salary_columns
 from hirescope.functions.skills import load_dictionary
 from hirescope.functions.text import market
-from hirescope.operators import demand, features, learning_path, postings, premium, reposts
+from hirescope.operators import combinations, demand, features, learning_path, market_days, missing_pay, postings, premium, reposts
 from hirescope.operators.parallelism import spread_rows
 from hirescope.sources.tables import Tables
 
@@ -157,3 +157,21 @@ def skill_salary_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagged = postings.tagged_unique_postings(raw, dictionary, keep=["salary_min", "salary_max"])
     rows = with_salary_columns(tagged).where(F.col("market").isin("gb", "us") & (F.col("salary_mid") >= 0))
     return premium.skill_salary_premium(rows.select("market", F.col("matched_skills").alias("skills"), "log_salary_usd"))
+
+
+def skill_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per market: the sets of skills that postings ask for together, of any size, and how far that exceeds chance."""
+    dictionary = load_dictionary(Tables(spark, tables_dir).skill_patterns)
+    tagged = postings.tagged_unique_postings(_raw(spark, tables_dir), dictionary)
+    return combinations.skill_combinations(
+        tagged.select("country", F.col("matched_skills").alias("skills")), sorted({entry.skill for entry in dictionary}))
+
+
+def open_ads_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per market and day: how many different ads are open, how many are new and how many are seen for the last time."""
+    return market_days.open_ads_by_day(postings.fingerprint_postings(_raw(spark, tables_dir, TEXT_COLUMNS + ["scraped_at"])))
+
+
+def missing_pay_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per market: whether stating pay depends on the company or the job title, by a chi-square test."""
+    return missing_pay.missing_pay_bias(postings.unique_postings(_raw(spark, tables_dir, TEXT_COLUMNS + ["salary_min"])))
