@@ -7,8 +7,9 @@ detection that lies inside an earlier, longer one is dropped, so "GNU GPL
 version 3" does not also report an unversioned license.
 
 Rules are regular expressions over lower-case words joined by single blanks.
-Those for named licenses come from a table of names and versions, those for
-license texts are written out.
+Those for licenses with versions come from a table of names; passages of
+license texts, exceptions, other names and notices are written out in
+``license_texts``.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.llm.license_texts import EXCEPTIONS, NOTICES, PASSAGES, TITLES
 from hirescope.llm.text import LOWER, NOT_PLAIN, UPPER
 
 # Phrases whose every place is counted, and their labels.
@@ -27,8 +29,14 @@ BASE = {
 }
 
 # Texts without any of these hold no license that a rule knows.
-KEYWORDS = ("licen", "gpl", "cc by", "cc0", "creative commons", "public domain", "copyright", "bsd ", "hereby granted",
-            "permission to use", "redistribution and use", "all rights reserved")
+KEYWORDS = ("licen", "gpl", "cc by", "cc0", "creative commons", "public domain", "copyright", "bsd", "permission",
+            "redistributi", "rights reserved", "warrant", "liable for", "wtfpl", " exception", "apache ", "mpl ", "epl ", "cddl ",
+            "eupl ", "prohibited", "consent", "confidential", "use only", "merchantability", "endorse or promote", "use of this software",
+            "substitute goods", "source versions", "original software", "product documentation", "grants to you",
+            "computer network", "invariant sections", "with or without modification", "font name", "font software",
+            "other modules", "perl itself", "openssl project", "php software", "jpeg group", "not evil", "beer in return",
+            "charityware", "copyleft", "neighboring rights", "noncommercial", "sharealike", "commons clause", "syscall note",
+            "open source agreement", "unicode terms", "in advertising", "to the software to the")
 
 # Label, names as regular expressions (full names first), versions.
 NAMED = (
@@ -70,28 +78,21 @@ NAMED = (
     ("unlicense", ("the unlicense",), ()),
 )
 
-# Passages of license texts and notices, with how sure each is.
-PASSAGES = (
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy", 1.0),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose", 1.0),
-    ("bsd", "redistribution and use in source and binary forms with or without modification", 1.0),
-    ("public-domain", "(?:dedicated|released) (?:in)?to the public domain", 0.9),
-    ("public-domain", "public domain", 0.4),
-    ("rights-reserved", "all rights reserved", 0.5),
-    ("copyright", "copyright (?:c )?(?:19|20)[0-9][0-9]", 0.5),
-)
+# Identifiers that stand for a license with nothing but a version behind them.
+IDENTIFIERS = ("apache", "mpl", "epl", "cddl", "eupl")
 
 # The longest rule, in words; a detection can only lie inside one that begins this close before it.
-REACH = 24
-
+REACH = 32
 
-LATER = "(?: or later| only| or any later version)?"
+LATER = ("(?: or later| only| or any later version| or newer"
+         "| of the licen[cs]e(?: or at your option any later version| only)?)?")
+PUBLISHER = "(?:as published by the free software foundation )?(?:either )?"
 
 
 def _versioned(name: str, version: str) -> str:
     major, minor = version.split(".")
     number = major + ("(?: 0)?" if minor == "0" else f" {minor}")
-    return f"{name} (?:licen[cs]e )?(?:version )?v?(?:ersion )?{number}{LATER}"
+    return f"{name} (?:licen[cs]e )?{PUBLISHER if 'general public' in name else ''}(?:version |ver |v )?v?{number}{LATER}"
 
 
 def _joined(name: str, version: str) -> list[str]:
@@ -100,23 +101,32 @@ def _joined(name: str, version: str) -> list[str]:
     return [f"{name}{v}{major}" + ("(?: 0)?" if minor == "0" else f" {minor}") + LATER for v in ("v", "")]
 
 
+def _by_number(versions: tuple[str, ...]) -> list[str]:
+    """"2.1" stands before "2.0", whose last digit may be missing."""
+    return sorted(versions, key=lambda v: v.endswith(".0"))
+
+
 def rules() -> list[tuple[str, str, float]]:
     """All rules as (label, pattern, confidence), in order of priority."""
-    # "2.1" stands before "2.0", whose last digit may be missing.
+    # Tags for machines, as in "SPDX-License-Identifier: Apache-2.0".
+    tag = "spdx licen[cs]e identifier "
+    tagged = [(f"{label}-{v}", tag + _versioned(label.replace("-", " "), v), 1.0)
+              for label, _, versions in NAMED for v in _by_number(versions)]
+    tagged += [(label, tag + label.replace("-", " "), 1.0) for label, _, versions in NAMED if not versions]
     with_version = [(f"{label}-{v}", pattern, 0.95)
-                    for label, names, versions in NAMED for name in names
-                    for v in sorted(versions, key=lambda v: v.endswith(".0"))
+                    for label, names, versions in NAMED for name in names for v in _by_number(versions)
                     for pattern in [_versioned(name, v), *(_joined(name, v) if name.endswith("gpl") and " " not in name else [])]]
+    bare = [(f"{label}-{v}", _versioned(label, v), 0.7)
+            for label, _, versions in NAMED if label in IDENTIFIERS for v in _by_number(versions)]
     by_name = [(label, name, 0.8 if "licen" in name or "attribution" in name else 0.7)
                for label, names, _ in NAMED for name in names]
-    return list(PASSAGES[:3]) + with_version + by_name + list(PASSAGES[3:])
+    return [*PASSAGES, *EXCEPTIONS, *tagged, ("other", tag + "[^ ]+", 0.8), *with_version, *bare, *TITLES, *by_name, *NOTICES]
 
 
 def _openings(pattern: str) -> list[str]:
     """The literal first words a pattern can match."""
-    if pattern.startswith("(?:"):
-        return pattern[3:pattern.index(")")].split("|")
-    return [pattern.split(" ")[0].removesuffix("(?:")]
+    choices = pattern[3:pattern.index(")")].split("|") if pattern.startswith("(?:") else [pattern]
+    return sorted({choice.split(" ")[0].split("(?:")[0] for choice in choices})
 
 
 def rules_by_word() -> Column:

@@ -70,12 +70,60 @@ def test_license_places_match_a_word_scan(docs, rows, empty):
     assert licenses.detect_licenses(empty).count() == 0
 
 
-def test_every_license_rule_has_a_keyword_and_compiles():
-    assert len(licenses.rules()) > 200
-    for _, pattern, confidence in licenses.rules():
-        plain = pattern.replace("licen[cs]e", "license")
-        assert any(k in plain for k in licenses.KEYWORDS), pattern
-        assert re.compile(pattern) and 0 < confidence <= 1
+def samples_of(pattern, full):
+    """A text that a rule matches: the shortest way through it, or one with all optional words and the last choices."""
+    def through(items):
+        text = ""
+        for kind, value in items:
+            name = str(kind)
+            if name == "LITERAL":
+                text += chr(value)
+            elif name == "NOT_LITERAL":
+                text += "x"
+            elif name == "IN":
+                text += "x" if str(value[0][0]) == "NEGATE" else chr(value[-1 if full else 0][1] if str(value[0][0]) == "LITERAL" else value[0][1][0])
+            elif name == "BRANCH":
+                text += through(value[1][-1 if full else 0])
+            elif name == "SUBPATTERN":
+                text += through(value[-1])
+            else:
+                low, high, inner = value
+                text += through(inner) * (min(high, max(low, 1)) if full else low)
+        return text
+    return through(re._parser.parse(pattern))
+
+
+def test_every_license_rule_finds_its_samples(spark):
+    rules = licenses.rules()
+    assert len(rules) == len(set(rules)) > 400
+    samples = []
+    for i, (label, pattern, confidence) in enumerate(rules):
+        assert 0 < confidence <= 1
+        for full in (False, True):
+            text = samples_of(pattern, full)
+            assert re.fullmatch(pattern, text) and len(text.split()) <= licenses.REACH
+            # The first rule that matches gives the label; it may be a more exact one.
+            first = next(own for own, p, _ in rules if re.match(f"(?:{p})(?= |$)", text) and text.split()[0] in licenses._openings(p))
+            samples.append((label, first, "Zzz. " + ", ".join(text.title().split()) + "; zzz"))
+    table = spark.createDataFrame(samples, "label string, first string, text string").repartition(8)
+    found = licenses.detect_licenses(table, keep=("label", "first", "text")).collect()
+    assert not [tuple(r)[:3] + (r["labels"],) for r in found if r["first"] not in r["labels"].split(",")]
+    # A rule that always loses to an earlier one would be useless.
+    assert {label for label, *_ in rules} == {first for _, first, _ in samples}
+
+
+def test_license_notices_are_read_with_their_versions(spark):
+    notices = [
+        ("mit", "# SPDX-License-Identifier: MIT"), ("apache-2.0", "license = 'Apache-2.0'"),
+        ("gpl-2.0", "SPDX-License-Identifier: GPL-2.0-only"), ("wtfpl", "Licensed under the WTFPL."),
+        ("gpl-3.0", "it under the terms of the GNU General Public License as published by\nthe Free Software Foundation, "
+                    "either version 3 of the License, or\n(at your option) any later version."),
+        ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+        ("no-warranty", 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND'),
+        ("classpath-exception", "GPL-2.0 WITH Classpath-exception-2.0"),
+        ("", "The apache helicopter met no general in public; python 2.0 and ruby are languages, you must use software.")]
+    found = licenses.detect_licenses(spark.createDataFrame(notices, "wanted string, text string"), keep=("wanted", "text")).collect()
+    assert not [tuple(r)[:2] + (r["labels"],) for r in found if r["wanted"] not in r["labels"].split(",")]
 
 
 def test_every_named_license_is_found_with_its_version(spark):
