@@ -36,8 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of benchmark items out of the texts; documents without any other text go."""
-    text = decontaminate.decontaminated(read(spark, sf_dir, "benchmark"), docs["text"])
-    cleaned = docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
+    cleaned = decontaminate.decontaminated(docs, read(spark, sf_dir, "benchmark"))
+    cleaned = cleaned.withColumn("n_chars", F.length("text").cast("long"))
     return cleaned.where(F.col("n_chars") > 0)
 
 

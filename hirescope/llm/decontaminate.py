@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.llm.storage import written
 from hirescope.llm.text import PLAIN_BYTES, plain_words, utf8
 
 WINDOW = 10
@@ -213,62 +214,88 @@ def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
     return b"".join([*kept, data[at:]]).decode("utf-8", "surrogatepass")
 
 
+# Characters of test items that are searched for at once.
+BLOCK_CHARS = 4_000_000
+SPANS = "array<struct<first:long, past:long>>"
+
+
 def phrase_blocks(items: DataFrame, text: str = "text", item_id: str = "item_id",
-                  block_chars: int = 4_000_000) -> Iterator[TestPhrases]:
-    """The test items in blocks of about ``block_chars`` characters, one in memory at a time."""
+                  block_chars: int = BLOCK_CHARS) -> tuple[int, Iterator[TestPhrases]]:
+    """The test items in blocks of about ``block_chars`` characters: how many, and each block when it is asked for."""
     chars = items.agg(F.sum(F.length(text))).first()[0] or 0
     blocks = max(1, math.ceil(chars / block_chars))
     block = F.pmod(F.xxhash64(item_id, text), F.lit(blocks))
-    for number in range(blocks):
-        own = items.where(block == number).select(item_id, text)
-        yield TestPhrases((r[0], r[1]) for r in own.toLocalIterator())
 
+    def read(number: int) -> TestPhrases:
+        return TestPhrases((r[0], r[1]) for r in items.where(block == number).select(item_id, text).toLocalIterator())
 
-def contamination(items: DataFrame, text: Column) -> Column:
-    """Words, spans of test words and found items of each whole text.
+    return blocks, map(read, range(blocks))
 
-    A text without words, or null, has none of them; so has every text when
-    there are no test items. Items without an id mark words but aren't listed.
-    """
-    kind = "n_words long, spans array<struct<first:long, past:long>>, items array<long>"
 
-    def finder(phrases: TestPhrases) -> Column:
-        @F.pandas_udf(kind)
-        def find(texts: pd.Series) -> pd.DataFrame:
-            found = phrases.find(texts)
-            return pd.DataFrame({"n_words": [n for n, _, _ in found],
-                                 "spans": [[{"first": a, "past": b} for a, b in s] for _, s, _ in found],
-                                 "items": [i for _, _, i in found]})
+def _finder(phrases: TestPhrases, text: Column) -> Column:
+    @F.pandas_udf(f"n_words long, spans {SPANS}, items array<long>")
+    def find(texts: pd.Series) -> pd.DataFrame:
+        found = phrases.find(texts)
+        return pd.DataFrame({"n_words": [n for n, _, _ in found],
+                             "spans": [[{"first": a, "past": b} for a, b in s] for _, s, _ in found],
+                             "items": [i for _, _, i in found]})
 
-        return find(text)
+    return find(text)
 
-    parts = [finder(phrases) for phrases in phrase_blocks(items)]
-    if len(parts) == 1:
-        return parts[0]
 
-    @F.pandas_udf("array<struct<first:long, past:long>>")
-    def union(spans: pd.Series) -> pd.Series:
+def contamination(docs: DataFrame, items: DataFrame, keep: tuple[str, ...] = ("doc_id",), text: str = "text",
+                  block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """Words (``n_words``), merged ``spans`` of test words and found ``items`` of each whole text, beside ``keep``.
+
+    A text without words, or null, has none of them; so has every text when
+    there are no test items. Items without an id mark words but aren't listed.
+    Rows stay apart even if they repeat. Many test items are searched for block
+    by block, each in a Spark job that writes what it found, so neither the
+    driver nor a worker holds more than one block.
+    """
+    blocks, phrases = phrase_blocks(items, block_chars=block_chars)
+    kept = F.struct(*[F.col(c).alias(f"kept_{i}") for i, c in enumerate(keep)]).alias("kept")
+    own = [F.col(f"kept.kept_{i}").alias(c) for i, c in enumerate(keep)]
+    if blocks == 1:
+        return docs.select(kept, _finder(next(phrases), F.col(text)).alias("found")).select(*own, "found.*")
+
+    @F.pandas_udf(SPANS)
+    def united(spans: pd.Series) -> pd.Series:
         return pd.Series([[{"first": a, "past": b} for a, b in merged(*np.array(
             [(x["first"], x["past"]) for x in own]).T)] if len(own) else [] for own in spans])
 
-    return F.struct(parts[0]["n_words"].alias("n_words"),
-                    union(F.flatten(F.array(*[p["spans"] for p in parts]))).alias("spans"),
-                    F.array_distinct(F.flatten(F.array(*[p["items"] for p in parts]))).alias("items"))
+    rows = written(docs.select(kept, F.col(text).alias("text"), F.monotonically_increasing_id().alias("row")), "searched-texts")
+    parts = None
+    for block in phrases:
+        found = rows.select("row", "kept", _finder(block, F.col("text")).alias("found")).select("row", "kept", "found.*")
+        # The first part holds every row, the others those with something to add.
+        if parts is None:
+            parts = written(found, "passages")
+        else:
+            parts = parts.unionByName(written(found.where(F.size("spans") > 0), "passages"))
+    together = parts.groupBy("row").agg(
+        F.any_value("kept", True).alias("kept"), F.max("n_words").alias("n_words"),
+        F.flatten(F.collect_list("spans")).alias("spans"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+    return together.select(*own, "n_words", united("spans").alias("spans"), "items")
 
 
-def decontaminated(items: DataFrame, text: Column) -> Column:
-    """Each whole text without the passages it shares with test items; null stays null.
+def decontaminated(docs: DataFrame, items: DataFrame, text: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """``docs`` without the passages that their texts share with test items; null texts stay null.
 
     The search is marked as not repeatable, so that a filter on the result
-    reads it instead of searching every text a second time.
+    reads it instead of searching every text a second time. With several blocks
+    of test items, the texts are written after each.
     """
-    for phrases in phrase_blocks(items):
-        def remover(phrases: TestPhrases = phrases):
+    blocks, phrases = phrase_blocks(items, block_chars=block_chars)
+    for block in phrases:
+        def remover(block: TestPhrases = block):
             @F.pandas_udf("string")
             def clean(texts: pd.Series) -> pd.Series:
-                return pd.Series(phrases.cleaned(list(texts)), dtype="object")
+                return pd.Series(block.cleaned(list(texts)), dtype="object")
 
             return clean
 
-        text = remover().asNondeterministic()(text)
-    return text
+        docs = docs.withColumn(text, remover().asNondeterministic()(F.col(text)))
+        if blocks > 1:
+            docs = written(docs, "cleaned-texts")
+    return docs

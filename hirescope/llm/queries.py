@@ -81,13 +81,12 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that stand in ten-word windows of benchmark items, and which items those are."""
-    found = decontaminate.contamination(read(spark, tables_dir, "benchmark"), F.col("text"))
-    searched = read(spark, tables_dir, "documents").select("doc_id", found.alias("found"))
-    hit = F.aggregate("found.spans", F.lit(0).cast("long"), lambda n, s: n + s["past"] - s["first"])
-    names = F.array_join(F.array_sort(F.transform("found.items", lambda i: i.cast("string"))), ",")
-    return searched.select("doc_id", "found.n_words", hit.alias("n_hit"),
-                           F.size("found.items").cast("long").alias("n_items"), F.sha2(names, 256).alias("items_sha256"),
-                           (F.size("found.spans") > 0).alias("contaminated"))
+    searched = decontaminate.contamination(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["past"] - s["first"])
+    names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return searched.select("doc_id", "n_words", hit.alias("n_hit"),
+                           F.size("items").cast("long").alias("n_items"), F.sha2(names, 256).alias("items_sha256"),
+                           (F.size("spans") > 0).alias("contaminated"))
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -275,10 +275,18 @@ def test_index_finds_every_window_and_removal_leaves_none(spark, docs):
         assert (n, {i for a, b in spans for i in range(a, b)}, own) == (len(words), hit, sorted(seen))
     assert all(not spans for _, spans, _ in phrases.find(phrases.cleaned(texts)))
     tests = spark.createDataFrame(items, "item_id long, text string")
-    cleaned = docs.select(decontaminate.decontaminated(tests, F.col("text")).alias("text"))
-    assert cleaned.where(decontaminate.contamination(tests, F.col("text"))["n_words"] > 29_000).count() == 2
-    assert docs.select(decontaminate.contamination(tests.limit(0), F.col("text")).alias("f")).where(
-        "size(f.spans) > 0").count() == 0
+    cleaned = decontaminate.decontaminated(docs, tests)
+    assert cleaned.columns == docs.columns
+    assert decontaminate.contamination(cleaned, tests).where("n_words > 29000").count() == 2
+    assert decontaminate.contamination(docs, tests.limit(0)).where("size(spans) > 0").count() == 0
+    assert decontaminate.contamination(docs.limit(0), tests).count() == 0
+    # Searched in several blocks, the items give the same spans, also where passages of different blocks overlap.
+    searched = spark.createDataFrame([(i % 20, t) for i, t in enumerate(texts)], "row long, text string")
+    answers = [sorted((r["row"], r["n_words"], str(r["spans"]), sorted(r["items"])) for r in decontaminate.contamination(
+        searched, tests, keep=("row",), block_chars=size).collect()) for size in (1 << 20, 100)]
+    assert answers[0] == answers[1] and decontaminate.phrase_blocks(tests, block_chars=100)[0] > 2
+    left = decontaminate.decontaminated(searched, tests, block_chars=100)
+    assert decontaminate.contamination(left, tests, keep=()).where("size(spans) > 0").count() == 0
 
 
 def test_mix_meets_targets_and_repeats_itself(docs, rows, empty):
