@@ -8,14 +8,19 @@ their market. A chi-square test of independence tells, per market.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from hirescope.functions.text import market
 
+# Workers get the function below itself, as the library may not be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The test holds only where a group would have this many postings with pay, and without, by chance.
 LEAST_EXPECTED = 5
 
