@@ -8,19 +8,12 @@ their market. A chi-square test of independence tells, per market.
 from __future__ import annotations
 
 import math
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from hirescope.functions.text import market
 
-# Workers get the function below itself, as the library may not be installed there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # The test holds only where a group would have this many postings with pay, and without, by chance.
 LEAST_EXPECTED = 5
 
@@ -36,6 +29,23 @@ def chi_square_tail(statistic: float, freedom: int) -> float:
     return min(1.0, total + (math.erfc(math.sqrt(x)) if odd else 0.0))
 
 
+def tail_column(statistic: Column, freedom: Column) -> Column:
+    """``chi_square_tail`` as a Spark expression; NULL for a missing statistic."""
+    x, odd = statistic / 2, freedom % 2
+    first = F.struct((odd / 2 * F.ln(x) - x - odd * math.lgamma(1.5)).alias("log"), F.lit(0.0).alias("total"))
+
+    def terms(many: Column) -> Column:
+        steps = F.when(many > 0, F.sequence(F.lit(1).cast("long"), many)).otherwise(F.array().cast("array<long>"))
+        return F.aggregate(steps, first, lambda s, i: F.struct(
+            (s["log"] + F.ln(x) - F.ln(i + odd / 2)).alias("log"), (s["total"] + F.exp(s["log"])).alias("total")),
+            lambda s: s["total"])
+
+    # All terms together make 1 less what an odd number of degrees adds; beyond 60 that is nothing, below it 250 are enough.
+    rest = F.when((odd == 1) & (x < 60), 1 - terms(F.lit(250).cast("long"))).otherwise(F.lit(0.0))
+    tail = F.least(F.lit(1.0), terms(F.floor(freedom / 2)) + rest)
+    return F.when(statistic.isNotNull(), F.when(x <= 0, F.lit(1.0)).otherwise(tail))
+
+
 def missing_pay_bias(unique: DataFrame) -> DataFrame:
     """The test for each market and factor (company, title) over cleaned unique postings.
 
@@ -61,12 +71,6 @@ def missing_pay_bias(unique: DataFrame) -> DataFrame:
     tested = (groups.groupBy("country", "factor", "postings", "stated")
               .agg(F.count("*").alias("groups"), F.sum(distance).alias("distance"))
               .withColumn("statistic", F.when(F.col("groups") > 1, F.col("distance"))))
-
-    # Called for two rows a market.
-    @pandas_udf("double")
-    def tail(statistic: pd.Series, groups: pd.Series) -> pd.Series:
-        return pd.Series([None if pd.isna(x) else chi_square_tail(x, int(g) - 1) for x, g in zip(statistic, groups)], dtype="float64")
-
     return tested.select("country", "factor", "postings", "stated", "groups", "statistic",
-                         F.round(tail("statistic", "groups"), 6).alias("p_value"),
+                         F.round(tail_column(F.col("statistic"), F.col("groups") - 1), 6).alias("p_value"),
                          F.sqrt(F.col("statistic") / F.col("postings")).alias("strength"))

@@ -66,6 +66,13 @@ def test_chi_square_tail_matches_known_values():
     assert missing_pay.chi_square_tail(5000.0, 3000) < 1e-6 < 0.4 < missing_pay.chi_square_tail(3000.0, 3000) < 0.6
 
 
+def test_chi_square_tail_is_the_same_in_spark(spark):
+    points = [(x, n) for x in (0.0, 0.3, 3.84, 70.0, 119.0, 121.0, 900.0) for n in (1, 2, 3, 8, 101, 900)]
+    rows = spark.createDataFrame(points, "x double, n long").select("x", "n", missing_pay.tail_column(F.col("x"), F.col("n")).alias("tail"))
+    for x, n, tail in rows.collect():
+        assert tail == pytest.approx(missing_pay.chi_square_tail(x, n), abs=1e-10)
+
+
 def test_pay_that_depends_on_the_company_is_told_from_chance(spark):
     rows = [("GB ", f"firm {i % 4}", f"job {i % 5}", 1 if i % 4 < 2 else None) for i in range(400)] + [("us", "a", "b", None)] * 9
     unique = spark.createDataFrame(rows, "country string, company_clean string, title_clean string, salary_min int")
