@@ -1,5 +1,7 @@
 """Plan shape: no Python evaluation, map-side duplicate removal, pruned scans."""
 
+import re
+
 from hirescope.plans import demand, postings
 
 
@@ -23,6 +25,11 @@ def test_mentions_scan_reads_only_needed_columns(spark, sf001):
     assert "description" not in text
 
 
+def test_keys_of_requests_are_never_broadcast(spark, sf001):
+    plan = _plan(postings.next_skill_to_learn(spark, sf001))
+    assert re.search(r"SortMergeJoin \[country#\d+, key#\d+\]", plan)
+
+
 # Queries that fit models or write tables run their work when called; the
 # rest are lazy and their plans can be inspected without executing them.
 EXECUTING = {"baseline_model", "cross_validate", "tune_model", "feature_importance",
