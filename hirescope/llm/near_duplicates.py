@@ -15,11 +15,12 @@ forest of each block pair, never as all pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -60,28 +61,61 @@ def set_hash(shingles: np.ndarray) -> int:
     return int(value.astype(np.int64))
 
 
-def common_shingles(texts: DataFrame, rule: Similarity, chunk: int = 4_000_000, most: int = 500_000) -> np.ndarray:
-    """The shingles that most documents share, from rare to common.
+@dataclass(frozen=True)
+class CommonShingles:
+    """Which shingles many documents share, in memory that hardly grows with their number.
+
+    The most common ones are ranked, from rare to common. All others are marks
+    in a table of bits, whose number is a power of two; a few rare shingles may
+    hit a mark by chance.
+    """
+
+    ranked: np.ndarray
+    marks: np.ndarray
+
+    def order(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function from shingles to numbers that are higher for more common ones, and 0 for rare ones."""
+        by_value = np.argsort(self.ranked)
+        values = self.ranked[by_value]
+        shift = np.uint64(65 - (64 * len(self.marks)).bit_length())
+
+        def ranks(shingles: np.ndarray) -> np.ndarray:
+            rank = np.zeros(len(shingles), np.int64)
+            if len(self.marks):
+                place = shingles >> shift
+                rank = (self.marks[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(np.int64)
+            if len(values):
+                at = np.minimum(np.searchsorted(values, shingles), len(values) - 1)
+                rank = np.where(values[at] == shingles, by_value[at] + 2, rank)
+            return rank
+
+        return ranks
+
+
+def common_shingles(texts: DataFrame, rule: Similarity, chunk: int = 4_000_000, ranked: int = 500_000) -> CommonShingles:
+    """The shingles that documents share by chance or custom.
 
     They are counted over all texts, in chunks of whole documents, and only
     those that repeat within a chunk are reported. The order they give decides
-    how much work the join has, not what it finds; so the list may be limited.
+    how much work the join has, not what it finds. All of them count: were some
+    taken for rare, prefixes would hold them, and the pairs that meet by chance
+    would grow with the square of the texts.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, sets, held = ShingleHasher(rule.width), {}, 0
 
-        def repeated() -> pd.DataFrame:
+        def repeated() -> pa.RecordBatch:
             values = np.concatenate([*sets.values(), np.empty(0, np.uint64)])
             sets.clear()
             values.sort()
             # Every occurrence but the first; the others are most of the values and need no more memory.
             shingles, counts = np.unique(values[1:][values[1:] == values[:-1]], return_counts=True)
-            return pd.DataFrame({"shingle": shingles.view(np.int64), "n": counts + 1})
+            return pa.RecordBatch.from_arrays([shingles.view(np.int64), counts.astype(np.int64) + 1], ["shingle", "n"])
 
         for batch in batches:
-            for text in batch["text"]:
-                own = hasher.distinct(text)
+            for text in batch.column("text"):
+                own = hasher.distinct(text.as_py())
                 if len(own) and (key := set_hash(own)) not in sets:
                     sets[key] = own
                     held += len(own)
@@ -90,37 +124,47 @@ def common_shingles(texts: DataFrame, rule: Similarity, chunk: int = 4_000_000,
                     held = 0
         yield repeated()
 
-    counted = (texts.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle")
-               .agg(F.sum("n").alias("n")).where("n >= 4").orderBy(F.desc("n"), "shingle").limit(most).toPandas())
-    return counted["shingle"].to_numpy(np.int64)[::-1].copy().view(np.uint64)
-
-
-def prefixes(texts: DataFrame, rule: Similarity, common: np.ndarray) -> DataFrame:
+    counted = written(texts.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle")
+                      .agg(F.sum("n").alias("n")).where("n >= 4"), "common-shingles")
+    most = counted.orderBy(F.desc("n"), "shingle").limit(ranked).toPandas()["shingle"].to_numpy(np.int64)[::-1].copy()
+    marks = np.empty(0, np.int64)
+    if (total := counted.count()) > ranked:
+        # Eight bits for each shingle, or up to twice as many.
+        bits = max(6, (8 * total - 1).bit_length())
+        place = F.shiftrightunsigned("shingle", 64 - bits)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+        words = counted.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("marks")).toPandas()
+        marks = np.zeros(1 << bits - 6, np.int64)
+        marks[words["word"].to_numpy()] = words["marks"].to_numpy()
+    return CommonShingles(most.view(np.uint64), marks.view(np.uint64))
+
+
+def prefixes(texts: DataFrame, rule: Similarity, common: CommonShingles) -> DataFrame:
     """For each row its ``id`` and ``key``, the size of its set, and hashes of the set and the ordered prefix."""
-    by_value = np.argsort(common)
-    values = common[by_value]
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher = ShingleHasher(rule.width)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, ranks = ShingleHasher(rule.width), common.order()
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                own = hasher.distinct(text)
+            rows, heads = [], [np.empty(0, np.uint64)]
+            for text in batch.column("text"):
+                own = hasher.distinct(text.as_py())
                 if not len(own):
-                    rows.append((0, None, None, []))
+                    rows.append((0, None, None, 0))
                     continue
-                rank = np.zeros(len(own), np.int64)
-                if len(values):
-                    at = np.minimum(np.searchsorted(values, own), len(values) - 1)
-                    rank = np.where(values[at] == own, by_value[at] + 1, 0)
+                rank = ranks(own)
                 order = np.argsort(rank, kind="stable") if rank.any() else slice(None)
                 head = own[order][:rule.prefix(len(own))]
-                rows.append((len(own), set_hash(own), set_hash(head) ^ len(own), head.view(np.int64)))
-            found = pd.DataFrame(rows, columns=["n", "content", "group", "prefix"])
-            yield pd.concat([batch[["id", "key"]].reset_index(drop=True),
-                             found.astype({"content": "Int64", "group": "Int64"})], axis=1)
+                heads.append(head)
+                rows.append((len(own), set_hash(own), set_hash(head) ^ len(own), len(head)))
+            n, content, group, lengths = zip(*rows, strict=True) if rows else ((), (), (), ())
+            bounds = pa.array(np.concatenate([[0], np.cumsum(np.array(lengths, np.int64))]).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("key"), *(pa.array(c, pa.int64()) for c in (n, content, group)),
+                 pa.ListArray.from_arrays(bounds, np.concatenate(heads).view(np.int64))],
+                ["id", "key", "n", "content", "group", "prefix"])
 
-    return texts.mapInPandas(read, "id long, key long, n long, content long, group long, prefix array<long>")
+    return texts.select(F.col("id").cast("long"), "key", "text").mapInArrow(
+        read, "id long, key long, n long, content long, group long, prefix array<long>")
 
 
 def candidate_clusters(read: DataFrame, rule: Similarity, few: int = 32) -> DataFrame:
@@ -196,14 +240,14 @@ def verified_links(texts: DataFrame, members: DataFrame, rule: Similarity, block
         "key", "content", "cluster", parts.alias("parts"),
         F.pmod("content", parts.cast("long")).cast("int").alias("part")), "cluster-members")
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ShingleHasher(rule.width)
         for batch in batches:
-            batch["shingles"] = [hasher.distinct(t).tobytes() for t in batch.pop("text")]
-            yield batch
+            sets = pa.array([hasher.distinct(t.as_py()).tobytes() for t in batch.column("text")], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], sets], [*batch.schema.names[:-1], "shingles"])
 
     fetched = texts.select("key", "text").join(joinable(chosen, 40), "key").select(
-        "content", "cluster", "parts", "part", "text").mapInPandas(
+        "content", "cluster", "parts", "part", "text").mapInArrow(
         read, "content long, cluster long, parts int, part int, shingles binary")
     others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: other != F.col("part"))
     shared = F.pmod(F.xxhash64("cluster"), F.lit(total // block + 1))
