@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hirescope.llm import (decontaminate, html_text, language, learning, licenses, mixing, near_duplicates,
                            quality_classifier, quality_rules, token_counts, toxicity)
 from hirescope.llm.components import connected_components
+from hirescope.llm.text import ShingleHasher
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, words string"
 PLAIN = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -475,3 +476,14 @@ def test_item_digest_of_no_items_is_that_of_an_empty_text(spark, sf001):
     from hirescope.llm import queries
     clean = queries.benchmark_contamination(spark, sf001).where("not contaminated").select("items_sha256").distinct().collect()
     assert [r[0] for r in clean] == [hashlib.sha256(b"").hexdigest()]
+
+
+def test_shingles_beyond_the_ranked_ones_still_count_as_common(spark):
+    # Made-up phrases, each in eight texts that differ otherwise.
+    phrases = [" ".join(f"p{i}w{j}" for j in range(4)) for i in range(40)]
+    texts = [" ".join([*phrases, *(f"own{k}w{j}" for j in range(30))]) for k in range(8)]
+    rule = near_duplicates.Similarity(width=4, percent=85)
+    common = near_duplicates.common_shingles(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1), rule, ranked=5)
+    hasher = ShingleHasher(4)
+    assert common.order()(np.concatenate([hasher.distinct(p) for p in phrases])).all()
+    assert common.order()(hasher.distinct(" ".join(f"own1w{j}" for j in range(30)))).mean() < 0.5
