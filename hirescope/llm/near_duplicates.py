@@ -95,8 +95,11 @@ class CommonShingles:
 def common_shingles(texts: DataFrame, rule: Similarity, chunk: int = 4_000_000, ranked: int = 500_000) -> CommonShingles:
     """The shingles that documents share by chance or custom.
 
-    They are counted over all texts, in chunks of whole documents, and only
-    those that repeat within a chunk are reported. The order they give decides
+    They are counted over all texts, in chunks of whole documents. A chunk
+    reports those that repeat within it and, of the others, those of a quarter
+    of all values, which differs from chunk to chunk. So a shingle that many
+    texts share is noticed even if they are spread over as many chunks, however
+    many texts there are. The order that the common shingles give decides
     how much work the join has, not what it finds. All of them count: were some
     taken for rare, prefixes would hold them, and the pairs that meet by chance
     would grow with the square of the texts.
@@ -105,13 +108,20 @@ def common_shingles(texts: DataFrame, rule: Similarity, chunk: int = 4_000_000,
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, sets, held = ShingleHasher(rule.width), {}, 0
 
-        def repeated() -> pa.RecordBatch:
+        def reported() -> pa.RecordBatch:
             values = np.concatenate([*sets.values(), np.empty(0, np.uint64)])
+            # The texts decide, so a repeated task reports the same.
+            quarter = np.uint64(sum(sets) % 4)
             sets.clear()
             values.sort()
             # Every occurrence but the first; the others are most of the values and need no more memory.
             shingles, counts = np.unique(values[1:][values[1:] == values[:-1]], return_counts=True)
-            return pa.RecordBatch.from_arrays([shingles.view(np.int64), counts.astype(np.int64) + 1], ["shingle", "n"])
+            drawn = np.setdiff1d(values[values >> np.uint64(62) == quarter], shingles)
+            return pa.RecordBatch.from_arrays(
+                [np.concatenate([shingles, drawn]).view(np.int64),
+                 np.concatenate([counts + 1, np.zeros(len(drawn), np.int64)]),
+                 np.concatenate([np.zeros(len(shingles), np.int64), np.ones(len(drawn), np.int64)])],
+                ["shingle", "n", "drawn"])
 
         for batch in batches:
             for text in batch.column("text"):
@@ -120,12 +130,13 @@ def common_shingles(texts: DataFrame, rule: Similarity, chunk: int = 4_000_000,
                     sets[key] = own
                     held += len(own)
                 if held >= chunk:
-                    yield repeated()
+                    yield reported()
                     held = 0
-        yield repeated()
+        yield reported()
 
-    counted = written(texts.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle")
-                      .agg(F.sum("n").alias("n")).where("n >= 4"), "common-shingles")
+    counted = written(texts.select("text").mapInArrow(count, "shingle long, n long, drawn long").groupBy("shingle")
+                      .agg(F.sum("n").alias("n"), F.sum("drawn").alias("drawn")).where("n >= 4 or drawn >= 3")
+                      .select("shingle", (F.col("n") + 4 * F.col("drawn")).alias("n")), "common-shingles")
     most = counted.orderBy(F.desc("n"), "shingle").limit(ranked).toPandas()["shingle"].to_numpy(np.int64)[::-1].copy()
     marks = np.empty(0, np.int64)
     if (total := counted.count()) > ranked:

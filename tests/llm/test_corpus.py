@@ -487,3 +487,14 @@ def test_shingles_beyond_the_ranked_ones_still_count_as_common(spark):
     hasher = ShingleHasher(4)
     assert common.order()(np.concatenate([hasher.distinct(p) for p in phrases])).all()
     assert common.order()(hasher.distinct(" ".join(f"own1w{j}" for j in range(30)))).mean() < 0.5
+
+
+def test_shingles_count_as_common_when_their_texts_lie_far_apart(spark):
+    # Made-up phrases, each in sixty texts that differ otherwise; every text is a chunk of its own.
+    phrases = [" ".join(f"p{i}w{j}" for j in range(4)) for i in range(40)]
+    texts = [" ".join([*phrases, *(f"own{k}w{j}" for j in range(30))]) for k in range(60)]
+    rule = near_duplicates.Similarity(width=4, percent=85)
+    common = near_duplicates.common_shingles(spark.createDataFrame([(t,) for t in texts], "text string"), rule, chunk=100)
+    hasher = ShingleHasher(4)
+    assert common.order()(np.concatenate([hasher.distinct(p) for p in phrases])).mean() > 0.9
+    assert not common.order()(hasher.distinct(" ".join(f"own1w{j}" for j in range(30)))).any()
