@@ -11,11 +11,13 @@ unique postings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.skills import SkillEntry, tag_skills
-from hirescope.functions.text import clean_text, fingerprint, tag_text
+from hirescope.functions.text import FINGERPRINT_SEPARATOR, clean_text, fingerprint, market, tag_text
 
 CLEANED_FIELDS = ("title", "company", "description")
 
@@ -65,6 +67,17 @@ def unique_postings(postings: DataFrame) -> DataFrame:
     return keep_first(fingerprint_postings(postings))
 
 
+def possible_duplicates(postings: DataFrame, markets) -> DataFrame:
+    """The postings that can share a fingerprint with one of the given markets; the others need no cleaning.
+
+    The market is part of the fingerprint. Only where a text holds the character
+    of its separator could two markets' postings spell the same one.
+    """
+    separated = [F.contains(F.col(c), F.lit(FINGERPRINT_SEPARATOR[0])) for c in ("country", *CLEANED_FIELDS)]
+    wanted = reduce(Column.__or__, [F.coalesce(c, F.lit(False)) for c in (market("country").isin(*markets), *separated)])
+    return postings.where(wanted)
+
+
 def tag_postings(cleaned: DataFrame, dictionary: list[SkillEntry]) -> DataFrame:
     """Add ``matched_skills`` (sorted names) and ``skills_count``."""
     with_text = cleaned.withColumn("_tag_text", tag_text(F.col("title_clean"), F.col("description_clean")))

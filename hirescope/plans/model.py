@@ -36,9 +36,9 @@ def training_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list
 
 
 def unique_posting_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored postings reduced to the lowest id per fingerprint (columns the matrix needs)."""
-    raw = spread_rows(Tables(spark, tables_dir).job_postings.select(
-        "id", "country", "title", "company", "description", "salary_min", "salary_max"))
+    """Stored gb/us postings reduced to the lowest id per fingerprint (columns the matrix needs)."""
+    raw = spread_rows(postings.possible_duplicates(Tables(spark, tables_dir).job_postings.select(
+        "id", "country", "title", "company", "description", "salary_min", "salary_max"), features.MODEL_MARKETS))
     return postings.unique_postings(raw).select("id", "country", "salary_min", "salary_max")
 
 
@@ -118,7 +118,8 @@ def estimate_missing_salaries(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     t = Tables(spark, tables_dir)
     dictionary = load_dictionary(t.skill_patterns)
-    raw = spread_rows(t.job_postings.select("id", "country", "title", "company", "description", "salary_min", "salary_max"))
+    stored = t.job_postings.select("id", "country", "title", "company", "description", "salary_min", "salary_max")
+    raw = spread_rows(postings.possible_duplicates(stored, features.MODEL_MARKETS))
     tagged = postings.tagged_unique_postings(raw, dictionary, keep=["salary_min", "salary_max"])
     checkpoint_dir(spark)
     # Texts are cleaned and tagged once, for the fit and for the estimates.
@@ -146,7 +147,8 @@ def predict_salary_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = Tables(spark, tables_dir)
     dictionary = load_dictionary(t.skill_patterns)
-    raw = spread_rows(t.job_postings.select("id", "country", "title", "company", "description", "salary_min", "salary_max"))
+    stored = t.job_postings.select("id", "country", "title", "company", "description", "salary_min", "salary_max")
+    raw = spread_rows(postings.possible_duplicates(stored, features.MODEL_MARKETS))
     tagged = with_salary_columns(postings.tagged_unique_postings(raw, dictionary, keep=["salary_min", "salary_max"]))
     checkpoint_dir(spark)
     paid = (features.split_train_test(tagged.where(F.col("market").isin(*features.MODEL_MARKETS) & (F.col("salary_mid") >= 0)))

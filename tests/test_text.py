@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.skills import SkillEntry, required_strings, tag_skills
 from hirescope.functions.text import clean_text, fingerprint
+from hirescope.operators.postings import possible_duplicates, unique_postings
 
 
 def _clean(spark, values):
@@ -23,6 +24,14 @@ def test_clean_text_rules(spark):
                    "Caf\u00e9", "\"q\" 's'", "Tab here"]
 
 
+def test_every_white_space_character_collapses(spark):
+    spaces = [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+    codes = [c for c in range(1, 0x3100) if chr(c) not in "<>&"]
+    got = _clean(spark, [f"a{chr(c)}{chr(c)}b" for c in codes])
+    assert [c for c, text in zip(codes, got) if text == "a b"] == spaces
+    assert all(text in ("a b", f"a{chr(c)}{chr(c)}b") for c, text in zip(codes, got))
+
+
 def test_fingerprint_ignores_case_location_and_tail(spark):
     long_text = "word " * 100
     rows = [
@@ -71,3 +80,15 @@ def test_required_strings():
     assert required_strings(PATTERNS[0]) == ["ts", "typescript"]
     assert required_strings(PATTERNS[4]) == ["lang"]
     assert required_strings(PATTERNS[2]) == required_strings(PATTERNS[10]) == required_strings("(unclosed") == []
+
+
+def test_only_possible_duplicates_are_cleaned(spark):
+    # Made-up postings; ids 4 and 5 spell one fingerprint in two markets.
+    rows = [(1, "GB ", "Dev", "Acme", "x"), (2, "in", "Dev", "Acme", "x"), (3, None, "Dev", None, None),
+            (4, "in", "Dev", "Acme", "us|||x"), (5, "us", "Dev", "Acme|||in", "x")]
+    df = spark.createDataFrame(rows, "id long, country string, title string, company string, description string")
+    kept = possible_duplicates(df, ["gb", "us"])
+    assert sorted(r["id"] for r in kept.collect()) == [1, 4, 5]
+    in_markets = F.lower(F.trim("country")).isin("gb", "us")
+    assert ([r["id"] for r in unique_postings(kept).where(in_markets).collect()]
+            == [r["id"] for r in unique_postings(df).where(in_markets).collect()] == [1])
