@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from hirescope.functions.skills import SkillEntry, required_strings, tag_skills
+from hirescope.functions.skills import SkillEntry, required_starts, required_strings, tag_skills, word_starts
 from hirescope.functions.text import clean_text, fingerprint
 from hirescope.operators.postings import possible_duplicates, unique_postings
 
@@ -82,6 +82,29 @@ def test_required_strings():
     assert required_strings(PATTERNS[2]) == required_strings(PATTERNS[10]) == required_strings("(unclosed") == []
 
 
+def test_word_starts_spare_texts_that_hold_a_string_inside_a_word(spark):
+    dictionary = [SkillEntry(1, "TypeScript", PATTERNS[0]), SkillEntry(2, "Java", r"(?i)\b(?:java)\b"),
+                  SkillEntry(3, "JavaScript", r"(?i)\b(?:javascript|js)\b"), SkillEntry(4, "CI/CD", r"\bci/cd|cd\b")]
+    assert required_starts(PATTERNS[0]) == ["ts", "typescript"]
+    assert required_starts(dictionary[3].pattern) == required_starts(PATTERNS[1]) == []
+    df = spark.createDataFrame([("clients and html",), ("JavaScript, TS",), ("",)], "t string")
+    assert [r[0].split() for r in df.select(word_starts(F.col("t"), dictionary)).collect()] == [[], ["javascript", "ts"], []]
+
+
+def test_word_starts_lose_no_match(spark):
+    patterns = [r"(?i)\b(?:ts|typescript)\b", r"(?i)\bc\+\+\b", r"(?i:\bgolang\b|\bgo\s*lang\b)|\bGo\b", r"(?i)\b(ci/cd|cd)\b",
+                r"(?i)\b(?:node\.js|node)\b", r"(?i)x\bjs", r"(?i)\b(?:rest\s*api|api)s?\b", r"\b(?:a1)+\b", r"(?i)\bkey\b"]
+    rng = random.Random(3)
+    pieces = ["TS", "typescript", "c++", "Go", "go", "lang", "CI/", "cd", "Node", ".js", "x", "-JS", "rest", "API", "s", "a1", "key", "\u212aey",
+              " ", " ", ",", "_", "\u00e9", "\u0301", "17"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(1, 7))) for _ in range(3000)]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    plain = F.array_compact(F.array(*[F.when(F.col("t").rlike(p), F.lit(p)) for p in patterns]))
+    tags = tag_skills(F.col("t"), [SkillEntry(i, p, p) for i, p in enumerate(patterns)])
+    assert df.where(F.size(plain) > 0).count() > 500
+    assert df.where(tags != F.sort_array(plain)).count() == 0
+
+
 def test_only_possible_duplicates_are_cleaned(spark):
     # Made-up postings; ids 4 and 5 spell one fingerprint in two markets.
     rows = [(1, "GB ", "Dev", "Acme", "x"), (2, "in", "Dev", "Acme", "x"), (3, None, "Dev", None, None),
